@@ -3,6 +3,7 @@ with a {task_id} (and, where needed, {as_of_year}) placeholder."""
 
 from __future__ import annotations
 
+from clicklens.operators.distributions import VISIT_BUCKETS
 from clicklens.plans import sqlparts as q
 
 _PARAMS = f"""p AS (
@@ -195,3 +196,44 @@ s AS (
   FROM r GROUP BY session_id
 )
 SELECT s.*, u.age, u.professional, u.city, u.sex FROM s LEFT JOIN user_profiles u USING (user_id)"""
+
+_ALL_VALID = f"""p AS (
+  SELECT task_id,
+    {q.day(q.task_text('startDate'))} AS sd, {q.day(q.task_text('endDate'))} AS ed,
+    {q.task_text('startAge')} AS sa, {q.task_text('endAge')} AS ea,
+    {q.task_text('professionals')} AS pr, {q.task_text('cities')} AS ci,
+    {q.task_text('sex')} AS sx, {q.task_text('keywords')} AS kw, {q.task_text('categoryIds')} AS cat
+  FROM analysis_tasks
+  WHERE coalesce(json_valid(task_param) AND json_type(task_param) = 'OBJECT', false)
+    AND {q.day(q.task_text('startDate'))} IS NOT NULL AND {q.day(q.task_text('endDate'))} IS NOT NULL
+    AND {q.day(q.task_text('startDate'))} <= {q.day(q.task_text('endDate'))}
+    AND ({q.task_text('startAge')} IS NULL OR {q.int32(q.task_text('startAge'))} IS NOT NULL)
+    AND ({q.task_text('endAge')} IS NULL OR {q.int32(q.task_text('endAge'))} IS NOT NULL)
+)"""
+
+TASK_AUDIENCE_SIZES_SQL = f"""WITH {_ALL_VALID},
+s AS (
+  SELECT p.task_id, a.session_id, min(a.user_id) AS user_id, count(*) AS n,
+    bool_or(coalesce(list_contains({q.raw_items('p.kw')}, a.search_keyword), false)) AS kw_hit,
+    bool_or(a.click_product_id IS NOT NULL AND
+            coalesce(list_contains({q.raw_items('p.cat')}, CAST(a.click_category_id AS VARCHAR)), false)) AS cat_hit
+  FROM visit_actions a JOIN p ON a.the_date BETWEEN p.sd AND p.ed
+  WHERE a.session_id IS NOT NULL GROUP BY 1, 2
+),
+qs AS (
+  SELECT s.* FROM s JOIN p USING (task_id) LEFT JOIN user_profiles u ON u.user_id = s.user_id
+  WHERE (p.kw IS NULL OR s.kw_hit) AND (p.cat IS NULL OR s.cat_hit)
+    AND (p.sa IS NULL OR p.ea IS NULL OR coalesce(u.age BETWEEN {q.int32('p.sa')} AND {q.int32('p.ea')}, false))
+    AND (p.pr IS NULL OR coalesce(list_contains({q.raw_items('p.pr')}, u.professional), false))
+    AND (p.ci IS NULL OR coalesce(list_contains({q.raw_items('p.ci')}, u.city), false))
+    AND (p.sx IS NULL OR coalesce(u.sex = p.sx, false))
+)
+SELECT p.task_id, count(qs.session_id) AS sessions, CAST(coalesce(sum(qs.n), 0) AS BIGINT) AS actions,
+  count(DISTINCT qs.user_id) AS users
+FROM p LEFT JOIN qs USING (task_id) GROUP BY 1"""
+
+TASK_RESULT_STORE_SQL = (
+    "SELECT {task_id} AS task_id, bucket, n, share FROM ("
+    + distribution_sql("visit_length", VISIT_BUCKETS)
+    + ") d"
+)
