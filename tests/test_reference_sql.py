@@ -1,0 +1,117 @@
+"""Each job against its DuckDB reference query over the same Parquet files,
+on sf0.01 and on the small copy with nulls, repeats and repeated keys."""
+
+import os
+
+import pytest
+
+from clicklens.operators.distributions import STEP_BUCKETS, VISIT_BUCKETS
+from clicklens.plans import activity, audience, catalog, ingest, tasks
+from clicklens.plans import audience_sql as asql
+from clicklens.streaming import counts as stream_counts
+from clicklens.streaming import ingest as stream_ingest
+from tests.oracle import compare
+
+TASK_JOBS = [
+    ("date_range_actions", audience.date_range_actions, asql.DATE_RANGE_ACTIONS_SQL),
+    ("task_session_counts", audience.task_session_counts, asql.TASK_SESSION_COUNTS_SQL),
+    ("session_summary", audience.session_summary, asql.SESSION_SUMMARY_SQL),
+    ("session_user_enrich", audience.session_user_enrich, asql.SESSION_USER_ENRICH_SQL),
+    ("session_audience_filter", audience.session_audience_filter, asql.SESSION_AUDIENCE_FILTER_SQL),
+    ("audience_actions", audience.audience_actions, asql.AUDIENCE_ACTIONS_SQL),
+    ("session_start_hour_counts", audience.session_start_hour_counts, asql.SESSION_START_HOUR_COUNTS_SQL),
+    ("session_time_sample", audience.session_time_sample, asql.SESSION_TIME_SAMPLE_SQL),
+    ("visit_length_distribution", audience.visit_length_distribution, asql.distribution_sql("visit_length", VISIT_BUCKETS)),
+    ("step_length_distribution", audience.step_length_distribution, asql.distribution_sql("step_length", STEP_BUCKETS)),
+    ("category_role_counts", audience.category_role_counts, asql.CATEGORY_ROLE_COUNTS_SQL),
+    ("top_categories", audience.top_categories, asql.TOP_CATEGORIES_SQL),
+    ("top_categories_by_measure", audience.top_categories_by_measure, asql.TOP_CATEGORIES_BY_MEASURE_SQL),
+    ("top_sessions_per_category", audience.top_sessions_per_category, asql.TOP_SESSIONS_PER_CATEGORY_SQL),
+    ("page_conversion_rates", audience.page_conversion_rates, asql.PAGE_CONVERSION_RATES_SQL),
+    ("age_cohort_breakdown", audience.age_cohort_breakdown, asql.AGE_COHORT_BREAKDOWN_SQL),
+    ("dimension_breakdown", audience.dimension_breakdown, asql.DIMENSION_BREAKDOWN_SQL),
+]
+
+TABLE_JOBS = [
+    ("action_log_parse", ingest.action_log_parse, ingest.ACTION_LOG_PARSE_SQL),
+    ("action_log_day_scan", ingest.action_log_day_scan, ingest.ACTION_LOG_DAY_SCAN_SQL),
+    ("fact_projection", ingest.fact_projection, ingest.FACT_PROJECTION_SQL),
+    ("action_line_validation", ingest.action_line_validation, ingest.ACTION_LINE_VALIDATION_SQL),
+    ("task_params", tasks.task_params, tasks.TASK_PARAMS_SQL),
+    ("task_param_validation", tasks.task_param_validation, tasks.TASK_PARAM_VALIDATION_SQL),
+    ("task_audience_sizes", audience.task_audience_sizes, asql.TASK_AUDIENCE_SIZES_SQL),
+    ("total_action_count", activity.total_action_count, activity.TOTAL_ACTION_COUNT_SQL),
+    ("day_action_count", activity.day_action_count, activity.DAY_ACTION_COUNT_SQL),
+    ("classify_actions", activity.classify_actions, activity.CLASSIFY_ACTIONS_SQL),
+    ("explode_id_lists", activity.explode_id_lists, activity.EXPLODE_ID_LISTS_SQL),
+    ("normalize_action_times", activity.normalize_action_times, activity.NORMALIZE_ACTION_TIMES_SQL),
+    ("repeated_action_rows", activity.repeated_action_rows, activity.REPEATED_ACTION_ROWS_SQL),
+    ("action_time_rollup", activity.action_time_rollup, activity.ACTION_TIME_ROLLUP_SQL),
+    ("daily_action_funnel", activity.daily_action_funnel, activity.DAILY_ACTION_FUNNEL_SQL),
+    ("daily_bounce_rate", activity.daily_bounce_rate, activity.DAILY_BOUNCE_RATE_SQL),
+    ("daily_new_users", activity.daily_new_users, activity.DAILY_NEW_USERS_SQL),
+    ("city_daily_activity", activity.city_daily_activity, activity.CITY_DAILY_ACTIVITY_SQL),
+    ("partition_date_mismatch", activity.partition_date_mismatch, activity.PARTITION_DATE_MISMATCH_SQL),
+    ("user_activity_summary", activity.user_activity_summary, activity.USER_ACTIVITY_SUMMARY_SQL),
+    ("unknown_user_actions", activity.unknown_user_actions, activity.UNKNOWN_USER_ACTIONS_SQL),
+    ("trailing_window_activity", activity.trailing_window_activity, activity.TRAILING_WINDOW_ACTIVITY_SQL),
+    ("page_entry_exit_counts", activity.page_entry_exit_counts, activity.PAGE_ENTRY_EXIT_COUNTS_SQL),
+    ("category_conversion_rates", catalog.category_conversion_rates, catalog.CATEGORY_CONVERSION_RATES_SQL),
+    ("product_role_counts", catalog.product_role_counts, catalog.PRODUCT_ROLE_COUNTS_SQL),
+    ("product_status_extract", catalog.product_status_extract, catalog.PRODUCT_STATUS_EXTRACT_SQL),
+    ("top_products_with_status", catalog.top_products_with_status, catalog.TOP_PRODUCTS_WITH_STATUS_SQL),
+    ("top_search_keywords", catalog.top_search_keywords, catalog.TOP_SEARCH_KEYWORDS_SQL),
+    ("unpack_profile_records", catalog.unpack_profile_records, catalog.UNPACK_PROFILE_RECORDS_SQL),
+    ("update_profile_records", catalog.update_profile_records, catalog.UPDATE_PROFILE_RECORDS_SQL),
+    ("profile_upsert", catalog.profile_upsert, catalog.PROFILE_UPSERT_SQL),
+    ("filter_age_range", catalog.filter_age_range, catalog.FILTER_AGE_RANGE_SQL),
+    ("filter_equal", catalog.filter_equal, catalog.FILTER_EQUAL_SQL),
+    ("filter_any_of", catalog.filter_any_of, catalog.FILTER_ANY_OF_SQL),
+    ("filter_action_time", catalog.filter_action_time, catalog.FILTER_ACTION_TIME_SQL),
+    ("ordered_preview", catalog.ordered_preview, catalog.ORDERED_PREVIEW_SQL),
+    ("register_views", catalog.register_views, catalog.REGISTER_VIEWS_SQL),
+    ("streaming_action_ingest", stream_ingest.streaming_action_ingest, stream_ingest.STREAMING_ACTION_INGEST_SQL),
+    ("streaming_hourly_action_counts", stream_counts.streaming_hourly_action_counts,
+     stream_counts.STREAMING_HOURLY_ACTION_COUNTS_SQL),
+    ("streaming_daily_session_counts", stream_counts.streaming_daily_session_counts,
+     stream_counts.STREAMING_DAILY_SESSION_COUNTS_SQL),
+]
+
+# Tasks with date ranges over the data and each kind of audience rule.
+TASKS = [2, 6, 7, 11, 12]
+FOLDERS = ["sf0.01", "odd"]
+
+
+def folder(data_root, name):
+    path = os.path.join(data_root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables")
+    return path
+
+
+@pytest.mark.parametrize("where", FOLDERS)
+@pytest.mark.parametrize("name,job,sql", TABLE_JOBS, ids=[j[0] for j in TABLE_JOBS])
+def test_table_job(spark, data_root, where, name, job, sql):
+    d = folder(data_root, where)
+    assert compare(job(spark, d), d, sql) is None
+
+
+@pytest.mark.parametrize("task_id", TASKS)
+@pytest.mark.parametrize("name,job,sql", TASK_JOBS, ids=[j[0] for j in TASK_JOBS])
+def test_task_job(spark, data_root, task_id, name, job, sql):
+    d = folder(data_root, "sf0.01")
+    query = sql.replace("{task_id}", str(task_id)).replace("{as_of_year}", "2026")
+    assert compare(job(spark, d, task_id), d, query) is None
+
+
+@pytest.mark.parametrize("name,job,sql", TASK_JOBS, ids=[j[0] for j in TASK_JOBS])
+def test_task_job_on_odd_rows(spark, data_root, name, job, sql):
+    d = folder(data_root, "odd")
+    query = sql.replace("{task_id}", "12").replace("{as_of_year}", "2026")
+    assert compare(job(spark, d, 12), d, query) is None
+
+
+def test_task_lookup(spark, data_root):
+    d = folder(data_root, "sf0.01")
+    assert compare(tasks.task_lookup(spark, d, 7), d, tasks.TASK_LOOKUP_SQL.format(task_id=7)) is None
+    assert tasks.task_lookup(spark, d, 999).count() == 0
