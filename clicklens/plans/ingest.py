@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.cleaning import clean_text, strict_date, strict_long, strict_time
@@ -73,19 +73,17 @@ FACT_PROJECTION_SQL = (
 )
 
 
-def line_validation(lines: DataFrame) -> DataFrame:
-    """log_dir, file_name, line_no, line, valid, reason (first problem)."""
-    text = logs.strip_carriage_return(F.col("line"))
-    parts = F.split(text, "\t", -1)
+NUMERIC_FIELDS = [5, 7, 10, 11, 16]  # user_id, page_id, click_category_id, click_product_id, city_id
+
 
-    def field(i: int):
+def _first_problem(text: Column, parts: Column) -> Column:
+    def field(i: int) -> Column:
         return clean_text(F.get(parts, i))
 
-    numeric = [5, 7, 10, 11, 16]  # user_id, page_id, click_category_id, click_product_id, city_id
     bad_number = F.lit(False)
-    for i in numeric:
+    for i in NUMERIC_FIELDS:
         bad_number = bad_number | (field(i).isNotNull() & strict_long(field(i)).isNull())
-    reason = (
+    return (
         F.when(text == "", "blank")
         .when(F.size(parts) != 17, "field_count")
         .when(~F.coalesce(F.get(parts, 3) == "[INFO]", F.lit(False)), "not_action")
@@ -94,9 +92,20 @@ def line_validation(lines: DataFrame) -> DataFrame:
         .when(field(6).isNull(), "no_session")
         .when(strict_time(field(8)).isNull(), "bad_time")
     )
-    return lines.select(
-        *logs.LINE_KEY, "line", reason.alias("reason")
-    ).select(*logs.LINE_KEY, "line", F.col("reason").isNull().alias("valid"), "reason")
+
+
+def line_validation(lines: DataFrame) -> DataFrame:
+    """log_dir, file_name, line_no, line, valid, reason (first problem).
+
+    The checks run inside one lambda over the split line.  The split is
+    then computed once per line even where the optimizer copies the reason
+    into a filter, as it does for the quarantine."""
+    text = logs.strip_carriage_return(F.col("line"))
+    split = F.array(F.struct(text.alias("text"), F.split(text, "\t", -1).alias("parts")))
+    reason = F.transform(split, lambda x: _first_problem(x["text"], x["parts"]))[0]
+    return lines.select(*logs.LINE_KEY, "line", reason.alias("reason")).select(
+        *logs.LINE_KEY, "line", F.col("reason").isNull().alias("valid"), "reason"
+    )
 
 
 def action_line_validation(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
