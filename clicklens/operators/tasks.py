@@ -132,6 +132,12 @@ class Audience:
             return False
         return lo, hi
 
+    @property
+    def has_rules(self) -> bool:
+        """True when any audience rule is set; without one every session of
+        the date range qualifies."""
+        return self.needs_user or self.keywords is not None or self.category_ids is not None
+
     @property
     def needs_user(self) -> bool:
         return (

@@ -39,9 +39,21 @@ class TaskTables:
     def rows(self) -> DataFrame:
         return audience_rows(self.actions, self.audience)
 
+    def rule_sessions(self) -> DataFrame | None:
+        """The qualifying sessions when audience rules narrow them, else None
+        (every session of the range qualifies)."""
+        return self.sessions() if self.audience.has_rules else None
+
     def sessions(self, attach_users: bool = False) -> DataFrame:
         return audience_sessions(self.actions, self.users, self.audience, attach_users)
 
+    def restrict(self, per_session: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+        """Keep per-session rows of qualifying sessions.  Without audience
+        rules every session of the range qualifies, so no join is needed."""
+        if not self.audience.has_rules:
+            return per_session
+        return only_audience(per_session, sessions if sessions is not None else self.sessions())
+
 
 def date_range_actions(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
     """The fact rows of the task's date range, whole days, both ends."""
@@ -85,7 +97,7 @@ def audience_actions(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_
     semi-join relies on adaptive execution to split a hot session's
     partition."""
     t = TaskTables(spark, data_dir, task_id)
-    return only_audience(t.rows(), t.sessions()).select(*t.actions.columns)
+    return t.restrict(t.rows()).select(*t.actions.columns)
 
 
 def session_start_hour_counts(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
@@ -111,24 +123,24 @@ def step_length_distribution(spark: SparkSession, data_dir: str, task_id: int =
 
 def category_role_counts(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
     t = TaskTables(spark, data_dir, task_id)
-    return rankings.audience_category_counts(t.rows(), t.sessions())
+    return rankings.audience_category_counts(t.rows(), t.rule_sessions())
 
 
 def top_categories(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID, k: int = 10) -> DataFrame:
     t = TaskTables(spark, data_dir, task_id)
-    return rankings.top_categories(rankings.audience_category_counts(t.rows(), t.sessions()), k)
+    return rankings.top_categories(rankings.audience_category_counts(t.rows(), t.rule_sessions()), k)
 
 
 def top_categories_by_measure(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID,
                               k: int = 10) -> DataFrame:
     t = TaskTables(spark, data_dir, task_id)
-    return rankings.top_categories_by_measure(rankings.audience_category_counts(t.rows(), t.sessions()), k)
+    return rankings.top_categories_by_measure(rankings.audience_category_counts(t.rows(), t.rule_sessions()), k)
 
 
 def top_sessions_per_category(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID,
                               k: int = 10) -> DataFrame:
     t = TaskTables(spark, data_dir, task_id)
-    sessions, rows = t.sessions(), t.rows()
+    sessions, rows = t.rule_sessions(), t.rows()
     top = rankings.top_categories(rankings.audience_category_counts(rows, sessions), k)
     return rankings.top_sessions_per_category(rows, sessions, top, k)
 
@@ -138,10 +150,13 @@ def page_conversion_rates(spark: SparkSession, data_dir: str, task_id: int = DEF
     rows on the first page.  Steps and page counts are reduced per session
     before they meet the audience."""
     t = TaskTables(spark, data_dir, task_id)
-    sessions = t.sessions()
+    return audience_page_conversion(t)
+
+
+def audience_page_conversion(t: TaskTables, sessions: DataFrame | None = None) -> DataFrame:
     pages = paths.timed_pages(t.rows())
-    steps = only_audience(paths.session_steps(pages), sessions)
-    page_rows = only_audience(
+    steps = t.restrict(paths.session_steps(pages), sessions)
+    page_rows = t.restrict(
         pages.groupBy("session_id", "page_id").agg(F.count(F.lit(1)).alias("rows")), sessions
     ).groupBy("page_id").agg(F.sum("rows").alias("rows"))
     return paths.page_conversion(steps, page_rows)
