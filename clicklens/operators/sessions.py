@@ -58,12 +58,24 @@ def session_summary(rows: DataFrame) -> DataFrame:
     return _finish(agg).select(*SESSION_MEASURES, "keywords", "clicked_categories")
 
 
-def with_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
-    """Attach the user's age, profession, city and sex (NULL when unknown).
+USER_ATTRIBUTE_TYPES = {"age": "int", "professional": "string", "city": "string", "sex": "string"}
+
+
+def with_users(sessions: DataFrame, users: DataFrame, how: str = "left") -> DataFrame:
+    """Attach the user's age, profession, city and sex (NULL when unknown;
+    with how='inner' unknown and NULL users are dropped).
+
     Joined after aggregation, one row per session, so a heavy user costs no
-    more than a light one."""
+    more than a light one.  Sessions without a user id skip the join: all
+    NULL keys would otherwise hash to one task."""
     u = users.select("user_id", *USER_ATTRIBUTES)
-    return sessions.join(u, on="user_id", how="left")
+    keyed = sessions.where(F.col("user_id").isNotNull()).join(u, on="user_id", how=how)
+    if how == "inner":
+        return keyed
+    unkeyed = sessions.where(F.col("user_id").isNull()).select(
+        "*", *[F.lit(None).cast(t).alias(c) for c, t in USER_ATTRIBUTE_TYPES.items()]
+    )
+    return keyed.unionByName(unkeyed)
 
 
 def _match_any(column: Column, items: list[str]) -> Column:
@@ -93,9 +105,7 @@ def audience_sessions(actions: DataFrame, users: DataFrame, audience: Audience,
         sessions = sessions.where("category_hit")
 
     if audience.needs_user or attach_users:
-        u = users.select("user_id", *USER_ATTRIBUTES)
-        how = "inner" if audience.needs_user else "left"
-        sessions = sessions.join(u, on="user_id", how=how)
+        sessions = with_users(sessions, users, "inner" if audience.needs_user else "left")
         age_range = audience.age_range
         if age_range is False:
             sessions = sessions.where(F.lit(False))

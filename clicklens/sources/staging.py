@@ -10,14 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.sources.logs import day_directory_names, log_fields
-from clicklens.workspace import unique_name
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from clicklens.workspace import path_exists, unique_name
 
 
 def day_directory(spark: SparkSession, log_root: str, day: dt.date) -> str | None:
