@@ -238,3 +238,38 @@ WITH k AS (
   SELECT entry AS page_id, 1 AS en, 0 AS ex FROM s UNION ALL SELECT exit, 0, 1 FROM s
 )
 SELECT page_id, CAST(sum(en) AS BIGINT) AS entries, CAST(sum(ex) AS BIGINT) AS exits FROM e GROUP BY 1"""
+
+
+def daily_category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks, orders and payments per load day and category: the daily
+    series behind the category rankings."""
+    return act.role_counts(_actions(spark, data_dir), "category", "category_id", by=["the_date"])
+
+
+DAILY_CATEGORY_ACTIVITY_SQL = f"""
+WITH r AS (
+  SELECT the_date, click_category_id AS id, 'click' AS role FROM visit_actions
+    WHERE click_product_id IS NOT NULL AND click_category_id IS NOT NULL
+  UNION ALL SELECT the_date, unnest({q.int_items('order_category_ids')}), 'order' FROM visit_actions
+  UNION ALL SELECT the_date, unnest({q.int_items('pay_category_ids')}), 'pay' FROM visit_actions
+)
+SELECT the_date, id AS category_id, count(*) FILTER (WHERE role = 'click') AS clicks,
+  count(*) FILTER (WHERE role = 'order') AS orders, count(*) FILTER (WHERE role = 'pay') AS pays
+FROM r GROUP BY 1, 2"""
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by the day they were first seen and the number of days since:
+    users active on that later day, the cohort's size, and the share still
+    active."""
+    return activity.retention(_actions(spark, data_dir))
+
+
+USER_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT user_id, the_date FROM visit_actions WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, min(the_date) AS cohort_day FROM d GROUP BY 1),
+o AS (SELECT f.cohort_day, CAST(d.the_date - f.cohort_day AS INTEGER) AS day_offset FROM d JOIN f USING (user_id)),
+c AS (SELECT cohort_day, day_offset, count(*) AS users FROM o GROUP BY 1, 2),
+s AS (SELECT cohort_day, users AS cohort_users FROM c WHERE day_offset = 0)
+SELECT c.cohort_day, c.day_offset, c.users, s.cohort_users, {q.share('c.users', 's.cohort_users')} AS retention
+FROM c JOIN s USING (cohort_day)"""

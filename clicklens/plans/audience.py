@@ -229,7 +229,7 @@ def task_audience_sizes(spark: SparkSession, data_dir: str, max_broadcast_rows:
         raw_items("professionals").alias("professionals"), raw_items("cities").alias("cities"),
         F.col("sex"),
         raw_items("keywords").alias("keywords"), raw_items("categoryIds").alias("category_ids"),
-    )
+    ).checkpoint()  # parsed once; every branch below reads the stored copy
     task_days = broadcast_if_small(
         params.select("task_id", F.explode(F.sequence("start_date", "end_date")).alias("the_date")),
         max_broadcast_rows,

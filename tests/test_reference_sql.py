@@ -56,6 +56,8 @@ TABLE_JOBS = [
     ("unknown_user_actions", activity.unknown_user_actions, activity.UNKNOWN_USER_ACTIONS_SQL),
     ("trailing_window_activity", activity.trailing_window_activity, activity.TRAILING_WINDOW_ACTIVITY_SQL),
     ("page_entry_exit_counts", activity.page_entry_exit_counts, activity.PAGE_ENTRY_EXIT_COUNTS_SQL),
+    ("daily_category_activity", activity.daily_category_activity, activity.DAILY_CATEGORY_ACTIVITY_SQL),
+    ("user_retention", activity.user_retention, activity.USER_RETENTION_SQL),
     ("category_conversion_rates", catalog.category_conversion_rates, catalog.CATEGORY_CONVERSION_RATES_SQL),
     ("product_role_counts", catalog.product_role_counts, catalog.PRODUCT_ROLE_COUNTS_SQL),
     ("product_status_extract", catalog.product_status_extract, catalog.PRODUCT_STATUS_EXTRACT_SQL),
