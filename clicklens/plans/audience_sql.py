@@ -1,4 +1,4 @@
-"""DuckDB reference queries for the task audience jobs.  Each is a template
+"""DuckDB check queries for the task audience jobs.  Each is a template
 with a {task_id} (and, where needed, {as_of_year}) placeholder."""
 
 from __future__ import annotations

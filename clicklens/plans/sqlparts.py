@@ -1,5 +1,5 @@
 """DuckDB SQL fragments that state, independently of the Spark code, what
-the jobs return.  The job modules compose them into one reference query per
+the jobs return.  The job modules compose them into one check query per
 job; tests run those queries with DuckDB over the same Parquet files."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the rows of a DuckDB reference query over
+"""Comparing a Spark result with the rows of a DuckDB check query over
 the same Parquet tables."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference query over the same Parquet files,
+"""Each job against its DuckDB check query over the same Parquet files,
 on sf0.01 and on the small copy with nulls, repeats and repeated keys."""
 
 import os
