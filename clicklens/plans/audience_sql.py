@@ -171,7 +171,7 @@ DATE_RANGE_ACTIONS_SQL = (
 )
 
 TASK_SESSION_COUNTS_SQL = _RANGE + """
-SELECT {task_id} AS task_id, count(a.the_date) AS n_actions, count(a.the_date) AS n_keyed,
+SELECT CAST({task_id} AS BIGINT) AS task_id, count(a.the_date) AS n_actions, count(a.the_date) AS n_keyed,
   count(DISTINCT a.session_id) + CASE WHEN count(a.the_date) > count(a.session_id) THEN 1 ELSE 0 END AS n_sessions
 FROM p LEFT JOIN visit_actions a ON a.the_date BETWEEN p.sd AND p.ed"""
 
@@ -233,7 +233,7 @@ SELECT p.task_id, count(qs.session_id) AS sessions, CAST(coalesce(sum(qs.n), 0)
 FROM p LEFT JOIN qs USING (task_id) GROUP BY 1"""
 
 TASK_RESULT_STORE_SQL = (
-    "SELECT {task_id} AS task_id, bucket, n, share FROM ("
+    "SELECT CAST({task_id} AS BIGINT) AS task_id, bucket, n, share FROM ("
     + distribution_sql("visit_length", VISIT_BUCKETS)
     + ") d"
 )

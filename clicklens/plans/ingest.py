@@ -150,3 +150,17 @@ def action_log_export(spark: SparkSession, data_dir: str, out_path: str | None =
     actions = read_table(spark, data_dir, "visit_actions")
     out_path = out_path or new_run_dir(spark, "log-export")
     return export_logs(spark, actions, out_path)
+
+
+def _export_line_sql() -> str:
+    t = q.ts("action_time")
+    logger_time = (f"coalesce(strftime({t}, '%Y-%m-%d %H:%M:%S') || ',000', "
+                   f"strftime(the_date, '%Y-%m-%d') || ' 00:00:00,000', '1970-01-01 00:00:00,000')")
+    fields = [logger_time, "'[export]'", "'[clicklens.export]'", "'[INFO]'",
+              "coalesce(strftime(the_date, '%Y-%m-%d'), 'null')"]
+    for c in q.ACTION_COLS.split(", ")[1:]:
+        fields.append(f"coalesce(CAST({c} AS VARCHAR), 'null')")
+    return " || chr(9) || ".join(fields)
+
+
+ACTION_LOG_EXPORT_SQL = f"SELECT {_export_line_sql()} AS line FROM visit_actions"

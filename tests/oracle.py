@@ -18,13 +18,26 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+SPARK_TO_DUCKDB = {
+    "bigint": "BIGINT", "int": "INTEGER", "string": "VARCHAR", "date": "DATE", "timestamp_ntz": "TIMESTAMP",
+    "double": "DOUBLE", "boolean": "BOOLEAN",
+}
+
+
+def duckdb_type(spark_type: str) -> str:
+    if spark_type.startswith("array<"):
+        return duckdb_type(spark_type[6:-1]) + "[]"
+    return SPARK_TO_DUCKDB.get(spark_type, spark_type)
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
-    return cols, rel.fetchall()
+    types = [str(d[1]) for d in rel.description]
+    return cols, types, rel.fetchall()
 
 
 def norm(v):
@@ -52,9 +65,12 @@ def sort_key(row):
 def compare(df, data_dir: str, sql: str) -> str | None:
     """None when the Spark DataFrame and the SQL give the same multiset of
     rows with the same column names; otherwise a short description."""
-    cols, expected = duckdb_rows(data_dir, sql)
+    cols, types, expected = duckdb_rows(data_dir, sql)
     if [c.lower() for c in df.columns] != [c.lower() for c in cols]:
         return f"columns differ: spark {df.columns} vs sql {cols}"
+    spark_types = [duckdb_type(t) for _, t in df.dtypes]
+    if spark_types != types:
+        return f"types differ: spark {spark_types} vs sql {types}"
     got = sorted((tuple(norm(v) for v in r) for r in df.collect()), key=sort_key)
     want = sorted((tuple(norm(v) for v in r) for r in expected), key=sort_key)
     if got == want:

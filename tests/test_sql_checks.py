@@ -37,6 +37,7 @@ TABLE_JOBS = [
     ("action_log_day_scan", ingest.action_log_day_scan, ingest.ACTION_LOG_DAY_SCAN_SQL),
     ("fact_projection", ingest.fact_projection, ingest.FACT_PROJECTION_SQL),
     ("action_line_validation", ingest.action_line_validation, ingest.ACTION_LINE_VALIDATION_SQL),
+    ("action_log_export", ingest.action_log_export, ingest.ACTION_LOG_EXPORT_SQL),
     ("task_params", tasks.task_params, tasks.TASK_PARAMS_SQL),
     ("task_param_validation", tasks.task_param_validation, tasks.TASK_PARAM_VALIDATION_SQL),
     ("task_audience_sizes", audience.task_audience_sizes, asql.TASK_AUDIENCE_SIZES_SQL),
