@@ -11,15 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.functions.cleaning import strict_date, strict_int
-from clicklens.functions.idlists import raw_items
 from clicklens.operators import distributions, paths, rankings, sampling
 from clicklens.operators.filters import date_range
 from clicklens.operators.sessions import (
     USER_ATTRIBUTES, audience_rows, audience_sessions, only_audience, session_summary as summarize,
     with_users,
 )
-from clicklens.operators.tasks import load_audience, validate_tasks, with_param_texts
+from clicklens.operators.tasks import load_audience
+from clicklens.plans.all_tasks import TaskSet
 from clicklens.sources.tables import read_table
 
 # The example task used when a job is run without choosing one.
@@ -194,99 +193,7 @@ def dimension_breakdown(spark: SparkSession, data_dir: str, task_id: int = DEFAU
     return expanded.groupBy("dimension", "value").agg(*_breakdown_measures())
 
 
-# ---------------------------------------------------------------------------
-# Every task at once
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast `df` when it has at most max_rows rows (counted, so the
-    bound is checked, not assumed); otherwise leave the join to shuffle."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def task_audience_sizes(spark: SparkSession, data_dir: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Actions, sessions and users of every valid task's audience, in one
-    distributed plan.
-
-    Rows are first reduced to one per (day, session); each task is expanded
-    into its days and joined on the day (broadcast after a size check, since
-    a join keyed on the day alone would put a whole day in one task).  The
-    keyword and category rules join distinct (day, session, value) rows
-    against the tasks' items.  Unknown or NULL users fail any user rule.
-    """
-    actions = read_table(spark, data_dir, "visit_actions")
-    users = read_table(spark, data_dir, "user_profiles")
-    tasks = read_table(spark, data_dir, "analysis_tasks")
-
-    valid = validate_tasks(tasks).where("valid").select("task_id")
-    texts = with_param_texts(tasks).join(valid, on="task_id", how="left_semi")
-    params = texts.select(
-        "task_id",
-        strict_date("startDate").alias("start_date"), strict_date("endDate").alias("end_date"),
-        strict_int("startAge").alias("start_age"), strict_int("endAge").alias("end_age"),
-        raw_items("professionals").alias("professionals"), raw_items("cities").alias("cities"),
-        F.col("sex"),
-        raw_items("keywords").alias("keywords"), raw_items("categoryIds").alias("category_ids"),
-    ).checkpoint()  # parsed once; every branch below reads the stored copy
-    task_days = broadcast_if_small(
-        params.select("task_id", F.explode(F.sequence("start_date", "end_date")).alias("the_date")),
-        max_broadcast_rows,
-    )
-    keyed = actions.where(F.col("session_id").isNotNull())
-    day_sessions = keyed.groupBy("the_date", "session_id").agg(
-        F.min("user_id").alias("user_id"), F.count(F.lit(1)).alias("rows")
-    )
-    task_sessions = day_sessions.join(task_days, on="the_date").groupBy("task_id", "session_id").agg(
-        F.min("user_id").alias("user_id"), F.sum("rows").alias("rows")
-    )
-
-    def hits(values: DataFrame, items_col: str, name: str) -> DataFrame:
-        items = broadcast_if_small(
-            params.select("task_id", F.explode(items_col).alias("value")), max_broadcast_rows
-        )
-        return (
-            values.distinct().join(items, on="value")
-            .join(task_days, on=["task_id", "the_date"], how="left_semi")
-            .select("task_id", "session_id").distinct().withColumn(name, F.lit(True))
-        )
-
-    kw_hits = hits(keyed.where(F.col("search_keyword").isNotNull())
-                   .select("the_date", "session_id", F.col("search_keyword").alias("value")),
-                   "keywords", "keyword_hit")
-    cat_hits = hits(keyed.where(F.col("click_product_id").isNotNull() & F.col("click_category_id").isNotNull())
-                    .select("the_date", "session_id", F.col("click_category_id").cast("string").alias("value")),
-                    "category_ids", "category_hit")
-
-    u = users.select("user_id", *USER_ATTRIBUTES)
-    joined = (
-        task_sessions.join(params.withColumnRenamed("sex", "task_sex"), on="task_id")
-        .join(kw_hits, on=["task_id", "session_id"], how="left")
-        .join(cat_hits, on=["task_id", "session_id"], how="left")
-        .join(u, on="user_id", how="left")
-    )
-
-    def contains(items: str, value: str):
-        return F.coalesce(F.array_contains(F.col(items), F.col(value)), F.lit(False))
-
-    rule = (
-        (F.col("keywords").isNull() | F.coalesce("keyword_hit", F.lit(False)))
-        & (F.col("category_ids").isNull() | F.coalesce("category_hit", F.lit(False)))
-        & (F.col("start_age").isNull() | F.col("end_age").isNull()
-           | F.coalesce(F.col("age").between(F.col("start_age"), F.col("end_age")), F.lit(False)))
-        & (F.col("professionals").isNull() | contains("professionals", "professional"))
-        & (F.col("cities").isNull() | contains("cities", "city"))
-        & (F.col("task_sex").isNull() | F.coalesce(F.col("sex") == F.col("task_sex"), F.lit(False)))
-    )
-    sizes = joined.where(rule).groupBy("task_id").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.sum("rows").cast("bigint").alias("actions"),
-        F.count_distinct("user_id").alias("users"),
-    )
-    return valid.join(sizes, on="task_id", how="left").select(
-        "task_id",
-        F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
-        F.coalesce("actions", F.lit(0)).cast("bigint").alias("actions"),
-        F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
-    )
+    """Actions, sessions and users of every valid task's audience, computed
+    for all tasks in one distributed plan (see clicklens.plans.all_tasks)."""
+    return TaskSet(spark, data_dir, max_broadcast_rows=max_broadcast_rows).audience_sizes()
