@@ -196,4 +196,4 @@ def dimension_breakdown(spark: SparkSession, data_dir: str, task_id: int = DEFAU
 def task_audience_sizes(spark: SparkSession, data_dir: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Actions, sessions and users of every valid task's audience, computed
     for all tasks in one distributed plan (see clicklens.plans.all_tasks)."""
-    return TaskSet(spark, data_dir, max_broadcast_rows=max_broadcast_rows).audience_sizes()
+    return TaskSet(spark, data_dir, max_broadcast_rows=max_broadcast_rows, share_sessions=False).audience_sizes()
