@@ -6,7 +6,9 @@
 
 Table jobs read the tables of --data-dir.  Fact-table jobs load the
 action_log_lines of --data-dir into the partitioned table stored at
---fact-location.  The result is shown, or written as Parquet with --out.
+--fact-location; without --day they load today's date at UTC+8, the zone of
+the daily log directories.  The result is shown, or written as Parquet with
+--out.
 """
 
 from __future__ import annotations
@@ -49,6 +51,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(f"clicklens-{args.job}", args.master)
     if args.job in FACT_TABLE_JOBS:
+        day = args.day or dt.datetime.now(dt.timezone(dt.timedelta(hours=8))).date()
         if not args.fact_location:
             raise SystemExit("--fact-location is required for fact-table jobs")
         table = register_fact_table(spark, unique_name("user_visit_session"), args.fact_location)
@@ -56,9 +59,9 @@ def main(argv: list[str] | None = None) -> None:
         if args.job == "backfill_action_load":
             result = etl.backfill_action_load(spark, table, lines, f"{args.fact_location.rstrip('/')}/_loaded_days")
         elif args.job == "partition_drop":
-            result = etl.partition_drop(spark, table, args.day)
+            result = etl.partition_drop(spark, table, day)
         else:
-            result = getattr(etl, args.job)(spark, table, lines, args.day)
+            result = getattr(etl, args.job)(spark, table, lines, day)
     else:
         job = find_job(args.job)
         params = inspect.signature(job).parameters
