@@ -31,6 +31,7 @@ _LATEST = "(SELECT max(the_date) FROM visit_actions)"
 
 
 def total_action_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the fact table, repeats and rows without a session included."""
     return activity.count_rows(_actions(spark, data_dir))
 
 
@@ -47,6 +48,7 @@ DAY_ACTION_COUNT_SQL = f"SELECT {_LATEST} AS day, count(*) AS n FROM visit_actio
 
 
 def classify_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every action with empty text cleaned to NULL and its type: search, click, order, pay or other."""
     return act.classify_actions(_actions(spark, data_dir))
 
 
@@ -68,6 +70,7 @@ FROM visit_actions"""
 
 
 def explode_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per clicked, ordered or paid category and product id of every action."""
     return act.explode_id_lists(_actions(spark, data_dir))
 
 
@@ -82,6 +85,7 @@ UNION ALL SELECT session_id, 'product', 'pay', unnest({q.int_items('pay_product_
 
 
 def normalize_action_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed timestamp, canonical text and day key of every action time; bad marks text that does not parse."""
     return act.normalize_action_times(_actions(spark, data_dir))
 
 
@@ -94,6 +98,7 @@ FROM visit_actions"""
 
 
 def repeated_action_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows delivered more than once, with their number of copies."""
     return act.repeated_rows(_actions(spark, data_dir))
 
 
@@ -102,6 +107,7 @@ SELECT {q.ACTION_COLS}, count(*) AS copies FROM visit_actions GROUP BY ALL HAVIN
 
 
 def action_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions per day, hour and minute of their own valid action time."""
     return activity.time_rollup(_actions(spark, data_dir))
 
 
@@ -113,6 +119,7 @@ UNION ALL SELECT 'minute', strftime(t, '%Y%m%d%H%M'), count(*) FROM t WHERE t IS
 
 
 def daily_action_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day: sessions, and those with a search, click, order and payment."""
     return activity.daily_funnel(_actions(spark, data_dir))
 
 
@@ -136,6 +143,7 @@ FROM s GROUP BY 1"""
 
 
 def daily_bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day: sessions, single-action sessions and their share."""
     return activity.daily_bounce(_actions(spark, data_dir))
 
 
@@ -147,6 +155,7 @@ FROM s GROUP BY 1"""
 
 
 def daily_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day: active users and those seen for the first time."""
     return activity.daily_new_users(_actions(spark, data_dir))
 
 
@@ -158,6 +167,7 @@ FROM d JOIN f USING (user_id) GROUP BY 1"""
 
 
 def city_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions, sessions and users per load day and action city."""
     return activity.city_daily(_actions(spark, data_dir))
 
 
@@ -168,6 +178,7 @@ FROM visit_actions GROUP BY 1, 2"""
 
 
 def partition_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day: rows, rows without a valid time, and late and early arrivals."""
     return activity.partition_mismatch(_actions(spark, data_dir))
 
 
@@ -179,6 +190,7 @@ FROM t GROUP BY 1"""
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: actions, sessions, active days, first and last day."""
     return activity.user_activity(_actions(spark, data_dir))
 
 
@@ -189,6 +201,7 @@ FROM visit_actions WHERE user_id IS NOT NULL GROUP BY 1"""
 
 
 def unknown_user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day: keyed rows and sessions whose user is missing from the user table."""
     return activity.unknown_user_actions(_actions(spark, data_dir), read_table(spark, data_dir, "user_profiles"))
 
 
@@ -217,14 +230,17 @@ GROUP BY 1, 2, 3"""
 
 
 def approx_daily_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day: HyperLogLog estimates of distinct users and sessions (1% relative error)."""
     return activity.approx_daily_uniques(_actions(spark, data_dir))
 
 
 def approx_visit_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day: sketch estimates of the median, 90th and 99th percentile visit length."""
     return activity.approx_visit_length_quantiles(_actions(spark, data_dir))
 
 
 def page_entry_exit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions starting and ending on each page, over all days."""
     return paths.entry_exit_counts(_actions(spark, data_dir))
 
 

@@ -74,11 +74,13 @@ def task_session_counts(spark: SparkSession, data_dir: str, task_id: int = DEFAU
 
 
 def session_summary(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
+    """Per session of the task's range: user, first and last time, length, steps, keywords, clicked categories."""
     t = TaskTables(spark, data_dir, task_id)
     return summarize(t.rows())
 
 
 def session_user_enrich(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
+    """Session summaries of the task's range with the user's age, profession, city and sex."""
     t = TaskTables(spark, data_dir, task_id)
     s = summarize(t.rows()).drop("start_hour", "keywords", "clicked_categories")
     return with_users(s, t.users).select(
@@ -87,6 +89,7 @@ def session_user_enrich(spark: SparkSession, data_dir: str, task_id: int = DEFAU
 
 
 def session_audience_filter(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
+    """The task's qualifying sessions and their users."""
     t = TaskTables(spark, data_dir, task_id)
     return t.sessions().select("session_id", "user_id")
 
@@ -100,44 +103,52 @@ def audience_actions(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_
 
 
 def session_start_hour_counts(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
+    """The task's qualifying sessions per start hour, the strata of the sample."""
     t = TaskTables(spark, data_dir, task_id)
     return sampling.start_hour_counts(t.sessions())
 
 
 def session_time_sample(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID,
                         n: int = 100, seed: int = 42) -> DataFrame:
+    """n of the task's sessions drawn in proportion to the sessions starting in each hour."""
     t = TaskTables(spark, data_dir, task_id)
     return sampling.time_proportional_sample(t.sessions(), n, seed)
 
 
 def visit_length_distribution(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
+    """Share of the task's sessions in each visit-length bucket."""
     t = TaskTables(spark, data_dir, task_id)
     return distributions.visit_length_distribution(t.sessions())
 
 
 def step_length_distribution(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
+    """Share of the task's sessions in each step-length bucket."""
     t = TaskTables(spark, data_dir, task_id)
     return distributions.step_length_distribution(t.sessions())
 
 
 def category_role_counts(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
+    """Clicks, orders and payments per category over the task's sessions."""
     t = TaskTables(spark, data_dir, task_id)
     return rankings.audience_category_counts(t.rows(), t.rule_sessions())
 
 
 def top_categories(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID, k: int = 10) -> DataFrame:
+    """The task's k categories ranked by clicks, then orders, then payments."""
     t = TaskTables(spark, data_dir, task_id)
     return rankings.top_categories(rankings.audience_category_counts(t.rows(), t.rule_sessions()), k)
 
 
 def top_categories_by_measure(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID,
                               k: int = 10) -> DataFrame:
+    """Separate top-k category rankings of the task by clicks, orders and payments."""
     t = TaskTables(spark, data_dir, task_id)
     return rankings.top_categories_by_measure(rankings.audience_category_counts(t.rows(), t.rule_sessions()), k)
 
 
 def top_sessions_per_category(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID,
                               k: int = 10) -> DataFrame:
+    """For each of the task's top categories, its k sessions with the most clicks on it."""
     t = TaskTables(spark, data_dir, task_id)
     sessions, rows = t.rule_sessions(), t.rows()
     top = rankings.top_categories(rankings.audience_category_counts(rows, sessions), k)
@@ -153,6 +164,7 @@ def page_conversion_rates(spark: SparkSession, data_dir: str, task_id: int = DEF
 
 
 def audience_page_conversion(t: TaskTables, sessions: DataFrame | None = None) -> DataFrame:
+    """Page conversion over a task's rows, restricted to its qualifying sessions."""
     pages = paths.timed_pages(t.rows())
     steps = t.restrict(paths.session_steps(pages), sessions)
     page_rows = t.restrict(

@@ -21,6 +21,7 @@ TASK_LOOKUP_SQL = "SELECT * FROM analysis_tasks WHERE task_id = {task_id}"
 
 
 def task_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every task's JSON parameters as typed columns."""
     return ops.task_params(read_table(spark, data_dir, "analysis_tasks"))
 
 
@@ -35,6 +36,7 @@ FROM analysis_tasks"""
 
 
 def task_param_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every task with valid and the first problem of its parameters."""
     return ops.validate_tasks(read_table(spark, data_dir, "analysis_tasks"))
 
 

@@ -21,6 +21,7 @@ from clicklens.workspace import new_run_dir
 
 def line_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Log lines read as a file stream with the declared schema."""
     reader = spark.readStream.schema(ACTION_LOG_LINES).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -35,6 +36,7 @@ def fact_rows(lines: DataFrame) -> DataFrame:
 
 def start_ingest(lines: DataFrame, table_path: str, checkpoint_path: str,
                  available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Start the ingest query into the partitioned table at `table_path`."""
     writer = (
         fact_rows(lines).writeStream.format("parquet")
         .partitionBy("the_date")
