@@ -15,10 +15,12 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # try_make_timestamp_ntz, which rejects dates such as 30 February.
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-HOUR_KEY_FORMAT = "yyyy-MM-dd_HH"
-DAY_KEY_FORMAT = "yyyyMMdd"
-MINUTE_KEY_FORMAT = "yyyyMMddHHmm"
+# Text layouts of wall-clock times: canonical time, and day, hour and
+# minute keys.  They are built from the time's parts (see time_text).
+TIME_LAYOUT = "%04d-%02d-%02d %02d:%02d:%02d"
+DAY_KEY_LAYOUT = "%04d%02d%02d"
+HOUR_KEY_LAYOUT = "%04d-%02d-%02d_%02d"
+MINUTE_KEY_LAYOUT = "%04d%02d%02d%02d%02d"
 
 
 def as_col(c: Column | str) -> Column:
@@ -70,8 +72,27 @@ def strict_time(c: Column | str) -> Column:
     )
 
 
+def time_text(ts: Column | str, layout: str) -> Column:
+    """A TIMESTAMP_NTZ written in one of the layouts above, NULL for NULL.
+
+    The text is assembled from the time's parts, which Spark reads without
+    a time zone; date_format would pass through the session zone and move a
+    wall-clock time that falls in a daylight-saving gap."""
+    ts = as_col(ts)
+    parts = [F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts)]
+    return F.when(ts.isNotNull(), F.format_string(layout, *parts[: layout.count("%")]))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from start to end of two wall-clock times.  Subtracting
+    TIMESTAMP_NTZ values needs no time zone; timestampdiff would convert
+    both through the session zone and lose an hour across a gap."""
+    return (as_col(end) - as_col(start)).cast("interval second").cast("bigint")
+
+
 def hour_key(ts: Column | str) -> Column:
-    return F.date_format(as_col(ts), HOUR_KEY_FORMAT)
+    """'yyyy-MM-dd_HH' of a wall-clock time."""
+    return time_text(ts, HOUR_KEY_LAYOUT)
 
 
 def share(n: str, d: str, scale: int = 4) -> Column:

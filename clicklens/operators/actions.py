@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.cleaning import DAY_KEY_FORMAT, TIME_FORMAT, clean_text, strict_time
+from clicklens.functions.cleaning import DAY_KEY_LAYOUT, TIME_LAYOUT, clean_text, strict_time, time_text
 from clicklens.functions.idlists import integer_items
 from clicklens.schemas import ACTION_COLUMNS
 
@@ -92,8 +92,8 @@ def normalize_action_times(actions: DataFrame) -> DataFrame:
     return actions.select(
         "the_date", "session_id", "action_time",
         ts.alias("action_ts"),
-        F.date_format(ts, TIME_FORMAT).alias("canonical"),
-        F.date_format(ts, DAY_KEY_FORMAT).alias("date_key"),
+        time_text(ts, TIME_LAYOUT).alias("canonical"),
+        time_text(ts, DAY_KEY_LAYOUT).alias("date_key"),
         (text.isNotNull() & ts.isNull()).alias("bad"),
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.cleaning import clean_text, hour_key, strict_time
+from clicklens.functions.cleaning import clean_text, hour_key, seconds_between, strict_time
 from clicklens.operators.filters import date_range
 from clicklens.operators.tasks import Audience
 
@@ -39,7 +39,7 @@ def _measures(extra: list[Column] | None = None) -> list[Column]:
 def _finish(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("start_hour", hour_key("start_time")).withColumn(
         "visit_length",
-        F.expr("timestampdiff(SECOND, start_time, end_time)").cast("bigint"),
+        seconds_between("start_time", "end_time"),
     )
 
 

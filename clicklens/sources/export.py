@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.functions.cleaning import strict_time
+from clicklens.functions.cleaning import TIME_LAYOUT, strict_time, time_text
 from clicklens.schemas import ACTION_COLUMNS
 
 
@@ -15,13 +15,13 @@ def log_lines(actions: DataFrame) -> DataFrame:
     are fixed.  NULL is written as 'null', so every line has 17 fields."""
     ts = strict_time("action_time")
     logger_time = F.coalesce(
-        F.date_format(ts, "yyyy-MM-dd HH:mm:ss,SSS"),
-        F.concat(F.date_format("the_date", "yyyy-MM-dd"), F.lit(" 00:00:00,000")),
+        F.concat(time_text(ts, TIME_LAYOUT), F.lit(",000")),
+        F.concat(F.col("the_date").cast("string"), F.lit(" 00:00:00,000")),
         F.lit("1970-01-01 00:00:00,000"),
     )
     fields = [logger_time, F.lit("[export]"), F.lit("[clicklens.export]"), F.lit("[INFO]")]
     for c in ACTION_COLUMNS:
-        text = F.date_format(c, "yyyy-MM-dd") if c == "the_date" else F.col(c).cast("string")
+        text = F.col(c).cast("string")
         fields.append(F.coalesce(text, F.lit("null")))
     return actions.select(F.concat_ws("\t", *fields).alias("line"))
 

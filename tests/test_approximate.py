@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.functions.cleaning import strict_time
+from clicklens.functions.cleaning import seconds_between, strict_time
 from clicklens.plans import activity
 
 
@@ -22,7 +22,7 @@ def test_approx_quantile_ranks(spark, data_root):
     a = activity._actions(spark, d)
     lengths = (
         a.where("session_id IS NOT NULL").select("the_date", "session_id", strict_time("action_time").alias("t"))
-        .groupBy("the_date", "session_id").agg(F.expr("timestampdiff(SECOND, min(t), max(t))").alias("v"))
+        .groupBy("the_date", "session_id").agg(seconds_between(F.min("t"), F.max("t")).alias("v"))
         .where("v IS NOT NULL").groupBy("the_date").agg(F.sort_array(F.collect_list("v")).alias("vs"))
     )
     est = activity.approx_visit_length_quantiles(spark, d)
