@@ -75,3 +75,39 @@ def test_step_windows_are_not_keyed_by_session_alone(spark):
     plan = paths.session_steps(paths.timed_pages(df))._jdf.queryExecution().executedPlan().toString()
     windows = [re.sub(r"#\d+L?", "", line) for line in plan.splitlines() if "Window [lead(page_id" in line]
     assert windows and all("[session_id, bucket]" in line for line in windows)
+
+
+def test_copies_of_one_row_are_combined_before_the_step_window(spark):
+    # Made-up data: one (session, time, page) row is delivered 900 times, a
+    # third of all rows, inside a session that also has ordinary rows.
+    rows = make_rows()[:1800]
+    copy = (DAY, 1, "hot", 4, "2026-04-01 12:00:00", None, None, None, None, None, None, None, 1)
+    rows += [copy] * 900
+    df = spark.createDataFrame(rows, VISIT_ACTIONS).repartition(8)
+
+    by_session = {}
+    for r in rows:
+        by_session.setdefault(r[2], []).append((r[4], r[3]))
+    want = {}
+    for items in by_session.values():
+        items.sort()
+        for (_, a), (_, b) in zip(items, items[1:]):
+            want[(a, b)] = want.get((a, b), 0) + 1
+    steps = paths.session_steps(paths.timed_pages(df))
+    got = steps.groupBy("from_page", "to_page").agg(F.sum("n").alias("n"))
+    assert {(r[0], r[1]): r[2] for r in got.collect()} == want
+
+    # The window reads combined (session, ts, page) rows, never raw copies.
+    plan = steps._jdf.queryExecution().executedPlan().toString()
+    lines = [re.sub(r"#\d+L?", "", line) for line in plan.splitlines()]
+    window = next(i for i, line in enumerate(lines) if "Window [lead(page_id" in line)
+
+    def depth(line):
+        return len(line) - len(line.lstrip(" :+-"))
+
+    subtree = []
+    for line in lines[window + 1:]:
+        if depth(line) <= depth(lines[window]):
+            break
+        subtree.append(line)
+    assert any("HashAggregate(keys=[session_id, ts, page_id]" in line for line in subtree)
