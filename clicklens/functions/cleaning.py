@@ -15,12 +15,13 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # try_make_timestamp_ntz, which rejects dates such as 30 February.
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
-# Text layouts of wall-clock times: canonical time, and day, hour and
-# minute keys.  They are built from the time's parts (see time_text).
-TIME_LAYOUT = "%04d-%02d-%02d %02d:%02d:%02d"
-DAY_KEY_LAYOUT = "%04d%02d%02d"
-HOUR_KEY_LAYOUT = "%04d-%02d-%02d_%02d"
-MINUTE_KEY_LAYOUT = "%04d%02d%02d%02d%02d"
+# Text layouts of wall-clock times, each cut from the canonical text
+# yyyy-MM-dd HH:mm:ss as (characters kept, characters translated, their
+# replacements): canonical time, and day, hour and minute keys.
+TIME_LAYOUT = (19, "", "")  # yyyy-MM-dd HH:mm:ss
+DAY_KEY_LAYOUT = (10, "-", "")  # yyyyMMdd
+HOUR_KEY_LAYOUT = (13, " ", "_")  # yyyy-MM-dd_HH
+MINUTE_KEY_LAYOUT = (16, "- :", "")  # yyyyMMddHHmm
 
 
 def as_col(c: Column | str) -> Column:
@@ -55,32 +56,26 @@ def strict_time(c: Column | str) -> Column:
     """A TIMESTAMP_NTZ when the text is an exact zero-padded
     yyyy-MM-dd HH:mm:ss naming a real date and time, else NULL.
 
-    The parts are assembled without a time zone, so a wall-clock time in a
-    daylight-saving gap of the session zone is kept as written.
+    The pattern fixes the layout and the cast checks the calendar.  A cast
+    to TIMESTAMP_NTZ uses no time zone, so a wall-clock time in a
+    daylight-saving gap of the session zone is kept as written.  The text is
+    referenced twice only: a caller's expression for it (a field of a split
+    line, say) is not repeated once per date part.
     """
     c = as_col(c)
-
-    def part(pos: int, length: int) -> Column:
-        return F.substring(c, pos, length).try_cast("int")
-
-    return F.when(
-        c.rlike(TIME_PATTERN),
-        F.call_function(
-            "try_make_timestamp_ntz",
-            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2),
-        ),
-    )
+    return F.when(c.rlike(TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def time_text(ts: Column | str, layout: str) -> Column:
     """A TIMESTAMP_NTZ written in one of the layouts above, NULL for NULL.
 
-    The text is assembled from the time's parts, which Spark reads without
-    a time zone; date_format would pass through the session zone and move a
-    wall-clock time that falls in a daylight-saving gap."""
-    ts = as_col(ts)
-    parts = [F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts)]
-    return F.when(ts.isNotNull(), F.format_string(layout, *parts[: layout.count("%")]))
+    A TIMESTAMP_NTZ becomes text without a time zone; date_format would
+    pass through the session zone and move a wall-clock time that falls in
+    a daylight-saving gap.  The time is referenced once, so an expression
+    passed in is evaluated once per row."""
+    keep, chars, into = layout
+    text = F.substring(as_col(ts).cast("string"), 1, keep)
+    return F.translate(text, chars, into) if chars else text
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
