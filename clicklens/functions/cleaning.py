@@ -11,8 +11,8 @@ NULL_TOKENS = ("null", "\\N", "")
 
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# Exact zero-padded wall-clock time; the calendar check is left to
-# try_make_timestamp_ntz, which rejects dates such as 30 February.
+# Exact zero-padded wall-clock time; the calendar check is left to the cast
+# to TIMESTAMP_NTZ, which rejects dates such as 30 February.
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 # Text layouts of wall-clock times, each cut from the canonical text
