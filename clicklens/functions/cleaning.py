@@ -67,7 +67,8 @@ def strict_time(c: Column | str) -> Column:
 
 
 def time_text(ts: Column | str, layout: str) -> Column:
-    """A TIMESTAMP_NTZ written in one of the layouts above, NULL for NULL.
+    """A TIMESTAMP_NTZ (or its canonical text) written in one of the layouts
+    above, NULL for NULL.
 
     A TIMESTAMP_NTZ becomes text without a time zone; date_format would
     pass through the session zone and move a wall-clock time that falls in
