@@ -9,9 +9,11 @@ from clicklens.llm.storage import stored
 from clicklens.workspace import unique_name
 
 # Kinds of entities in the order they are tried.  Titles in names tell the gender.
-MALE, FEMALE = r"Mr|Sir|Herrn?|Monsieur|Se\u00f1or|Sr|\u0433\u043e\u0441\u043f\u043e\u0434\u0438\u043d", r"Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Se\u00f1ora|Sra|\u0433\u043e\u0441\u043f\u043e\u0436\u0430"
+MALE, FEMALE = r"Mr|Sir|Herrn?|Monsieur|Señor|Sr|господин", r"Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Sra|госпожа"
+TITLES = f"{MALE}|{FEMALE}|Dr|Prof"
+INITIALS = "".join(sorted({title[0] for title in TITLES.split("|")}))
 KINDS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "secret": r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\w*\s*[=:]\s*[\"']?)[^\s\"']{6,}",
     "key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|\b(?:ghp|gho|xoxb|xoxp|sk)[_-][A-Za-z0-9_-]{16,}|\b[0-9a-f]{32,64}\b",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
@@ -19,13 +21,16 @@ KINDS = {
     "card": r"(?<![\d-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
     "number": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
     "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{8,14}(?!\d)",
-    "name": rf"\b(?:{MALE}|{FEMALE}|Dr|Prof)\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"\b(?=[{INITIALS}])(?:{TITLES})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
-ANY = "|".join(f"(?:{p})" for p in KINDS.values())
+# Entities begin where a word does, which spares a try at every letter.  Most texts hold none
+# of the signs of one, and the short patterns pass over them quickly.
+ANY = rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(f'(?:{p})' for p in KINDS.values())})"
+SIGNS = r"[@\d=:]", rf"\b(?=[{INITIALS}])(?:{TITLES})\.? \p{{Lu}}"
 LATIN = ("ba be bo da de do fa fe fo ga ka ke ko la le lo ma me mo na ne no pa pe ra re ro sa se so ta te to va ve vo za".split(),
          ("n", "na"))
-CYRILLIC = ("\u0431\u0430 \u0432\u0430 \u0433\u0430 \u0434\u0430 \u0437\u0430 \u043a\u0430 \u043b\u0430 \u043c\u0430 \u043d\u0430 \u043f\u0430 \u0440\u0430 \u0441\u0430 \u0442\u0430 \u0431\u043e \u0432\u043e \u0433\u043e \u0434\u043e \u0437\u043e \u043a\u043e \u043b\u043e \u043c\u043e \u043d\u043e \u043f\u043e \u0440\u043e \u0441\u043e \u0442\u043e".split(),
-            ("\u0432", "\u0432\u0430"))
+CYRILLIC = ("ба ва га да за ка ла ма на па ра са та бо во го до зо ко ло мо но по ро со то".split(),
+            ("в", "ва"))
 ROUNDS = 20
 
 
@@ -144,7 +149,7 @@ def replace_entities(documents: DataFrame, key: str, text: str = "text") -> Data
     """
     row, mentions, new = (unique_name(n) for n in ("row", "mentions", "new"))
     documents = documents.drop("n_replaced")
-    has = F.coalesce(F.col(text).rlike(ANY), F.lit(False))
+    has = F.coalesce((F.col(text).rlike(SIGNS[0]) | F.col(text).rlike(SIGNS[1])) & F.col(text).rlike(ANY), F.lit(False))
     found = stored(documents.where(has).withColumn(row, F.monotonically_increasing_id())
                    .withColumn(mentions, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))), "entity-texts")
     each = (found.select(F.col(row).alias("row"), F.posexplode(mentions).alias("at", "entity"))
