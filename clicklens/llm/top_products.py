@@ -15,40 +15,36 @@ SCHEMA = "query_id long, vec_id long, score long"
 
 
 class SortedLists:
-    """The components of a block of vectors, one list for each dimension in ascending order."""
+    """The components of a block of vectors, one list for each dimension from either end."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable")
-        self.sorted = np.take_along_axis(vectors, self.order, axis=0)
+        order = np.argsort(vectors.T, axis=1, kind="stable")
+        values = np.take_along_axis(vectors.T, order, axis=1)
+        self.order, self.values = np.r_[order[:, ::-1], order], np.r_[values[:, ::-1], values]
 
     def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k best ids and scores, ties to the smaller id.
 
-        All lists are read from their best end, twice as deep each time.  What a vector has
-        shown so far, with the best and the worst that its unread components can be, bounds its
-        score.  Once no outsider's upper bound reaches the k-th lower bound, the remaining
-        vectors get their exact scores.
+        Every list is read from its best end, twice as deep each time.  A component not read yet
+        is at most the last one read, which bounds the score of each vector from above.  The
+        k most promising vectors are resolved, and their least score bounds the result from
+        below.  Once few outsiders can reach it, they get their exact scores too.
         """
         n, width = self.vectors.shape
-        order = np.where(query >= 0, self.order[::-1], self.order)
-        gains = np.where(query >= 0, self.sorted[::-1], self.sorted) * query
-        seen, unread, depth, step = np.zeros(n), np.ones((n, width)), 0, max(k + 1, n // 8)
-        own, left = self.ids == query_id, np.arange(n)
-        while depth < n:
-            upto = min(n, depth + step)
-            part = order[depth:upto]
-            seen += np.bincount(part.ravel(), weights=gains[depth:upto].ravel(), minlength=n)
-            unread[part, np.arange(width)] = 0
-            upper, lower = seen + unread @ gains[upto - 1], seen + unread @ gains[-1]
-            lower[own] = -np.inf
-            if n - own.sum() > k:
-                left = np.flatnonzero(upper >= np.partition(lower, n - k)[n - k])
-            if len(left) <= 4 * k:
+        lists = np.arange(width) + width * (query < 0)
+        others, depth = np.flatnonzero(self.ids != query_id), max(1, n // 4)
+        left = others
+        while len(others) > k and depth < n:
+            gains = self.values[lists, :depth] * query[:, None]
+            last = gains[:, -1:]
+            upper = np.bincount(self.order[lists, :depth].ravel(), weights=(gains - last).ravel(), minlength=n) + last.sum()
+            best = others[np.argpartition(-upper[others], k)[:k]]
+            left = others[upper[others] >= (self.vectors[best] @ query).min()]
+            if len(left) <= n // 4:
                 break
-            depth, step = upto, upto
-        left = left[~own[left]]
-        scores = self.vectors[left].astype(np.int64) @ query.astype(np.int64)
+            left, depth = others, 2 * depth
+        scores = (self.vectors[left] @ query).astype(np.int64)
         best = np.lexsort((self.ids[left], -scores))[:k]
         return self.ids[left][best], scores[best]
 
@@ -61,7 +57,7 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataF
     that are null, empty or hold nulls take no part, and only vectors of equal length are
     compared.  Of rows with the same id, the smallest vector counts.  Ties go to the smaller id.
 
-    Returns query_id, rank (from 1), vec_id and score.
+    Scores are exact up to 2^53.  Returns query_id, rank (from 1), vec_id and score.
     """
     good = vectors.where("size(x) > 0 and vec_id is not null and not exists(x, v -> v is null)")
     rows = good.groupBy("vec_id").agg(F.min("x").alias("x")).withColumn("width", F.size("x"))
