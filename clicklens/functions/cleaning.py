@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 # null as the word, and some loads carry Hive's escape or an empty field.
 NULL_TOKENS = ("null", "\\N", "")
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# The patterns end in \z: $ would also accept a line break after the value.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Exact zero-padded wall-clock time; the calendar check is left to the cast
 # to TIMESTAMP_NTZ, which rejects dates such as 30 February.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # Text layouts of wall-clock times, each cut from the canonical text
 # yyyy-MM-dd HH:mm:ss as (characters kept, characters translated, their
@@ -34,6 +35,16 @@ def clean_text(c: Column | str) -> Column:
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
+def whole_json(text: Column | str) -> Column:
+    """The JSON value that makes up the whole text as a VARIANT, else NULL.
+
+    The parser stops after one value; within an array, anything that follows
+    it is an error or a second element."""
+    array = F.call_function("try_parse_json", F.concat(F.lit("["), as_col(text), F.lit("]")))
+    item = lambda i: F.call_function("try_variant_get", array, F.lit(f"$[{i}]"), F.lit("variant"))
+    return F.when(item(1).isNull(), item(0))
+
+
 def strict_long(c: Column | str) -> Column:
     """A 64-bit integer when the text is an optional minus sign and digits."""
     c = as_col(c)

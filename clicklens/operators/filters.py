@@ -11,15 +11,17 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.cleaning import TIME_PATTERN, strict_time
+from clicklens.functions.cleaning import TIME_PATTERN, clean_text, strict_time
 from clicklens.functions.idlists import raw_items
 
 
 def date_range(actions: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Rows of whole days start..end, both included, on the load day.
     Comparing the bare column with date literals lets Spark prune
-    partitions and push the filter into the Parquet scan."""
-    return actions.where(F.col("the_date").between(F.lit(start), F.lit(end)))
+    partitions and push the filter into the Parquet scan.  The dates pass as
+    text, which also holds years before 1000."""
+    first, last = (F.lit(day.isoformat()).cast("date") for day in (start, end))
+    return actions.where(F.col("the_date").between(first, last))
 
 
 def filter_age_range(users: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
@@ -41,13 +43,13 @@ def filter_any_of(df: DataFrame, column: str, values: str | None) -> DataFrame:
         return df
     items = [x for x in values.split(",") if x != ""]
     wanted = F.array(*[F.lit(x) for x in items]) if items else F.array().cast("array<string>")
-    return df.where(F.coalesce(F.arrays_overlap(raw_items(column), wanted), F.lit(False)))
+    return df.where(F.coalesce(F.arrays_overlap(raw_items(clean_text(column)), wanted), F.lit(False)))
 
 
 def _time_literal(text: str):
     import re
 
-    if not re.fullmatch(TIME_PATTERN.strip("^$"), text):
+    if not re.fullmatch(TIME_PATTERN.removeprefix("^").removesuffix(r"\z"), text):
         raise ValueError(f"not a yyyy-MM-dd HH:mm:ss time: {text!r}")
     dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
     return F.lit(text).cast("timestamp_ntz")

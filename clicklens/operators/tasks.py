@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions.cleaning import strict_date, strict_int
+from clicklens.functions.cleaning import strict_date, strict_int, whole_json
 from clicklens.functions.idlists import integer_items, raw_items
 
 PARAM_KEYS = ["startDate", "endDate", "startAge", "endAge", "professionals",
@@ -25,7 +25,7 @@ class TaskError(ValueError):
 
 
 def _variant(task_param: Column) -> Column:
-    return F.call_function("try_parse_json", task_param)
+    return whole_json(task_param)
 
 
 def is_object(task_param: Column) -> Column:

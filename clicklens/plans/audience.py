@@ -205,7 +205,7 @@ def dimension_breakdown(spark: SparkSession, data_dir: str, task_id: int = DEFAU
     return expanded.groupBy("dimension", "value").agg(*_breakdown_measures())
 
 
-def task_audience_sizes(spark: SparkSession, data_dir: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def task_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions, sessions and users of every valid task's audience, computed
     for all tasks in one distributed plan (see clicklens.plans.all_tasks)."""
-    return TaskSet(spark, data_dir, max_broadcast_rows=max_broadcast_rows, share_sessions=False).audience_sizes()
+    return TaskSet(spark, data_dir, share_sessions=False).audience_sizes()

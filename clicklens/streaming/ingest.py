@@ -16,16 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 from clicklens.plans.sqlparts import parsed_lines
 from clicklens.schemas import ACTION_COLUMNS, ACTION_LOG_LINES
 from clicklens.sources import logs
+from clicklens.sources.tables import table_path as table_path_of
 from clicklens.workspace import new_run_dir
 
 
-def line_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
+def line_stream(spark: SparkSession, source: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Log lines read as a file stream with the declared schema."""
-    reader = spark.readStream.schema(ACTION_LOG_LINES).option("pathGlobFilter", pattern)
+    """Log lines read as a file stream, from one file or a folder of part files."""
+    reader = spark.readStream.schema(ACTION_LOG_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def fact_rows(lines: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def streaming_action_ingest(spark: SparkSession, data_dir: str, table_path: str
     run = new_run_dir(spark, "stream-ingest")
     table_path = table_path or f"{run}/table"
     checkpoint_path = checkpoint_path or f"{run}/checkpoint"
-    query = start_ingest(line_stream(spark, data_dir, "action_log_lines.parquet"), table_path, checkpoint_path)
+    query = start_ingest(line_stream(spark, table_path_of(data_dir, "action_log_lines")), table_path, checkpoint_path)
     query.awaitTermination()
     return read_ingested(spark, table_path)
 
