@@ -98,15 +98,19 @@ def summed(rows: DataFrame, model: QualityModel) -> tuple[np.ndarray, np.ndarray
 
 
 def isotonic(ones: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The non-decreasing share of ones for each bin (pool adjacent violators), smoothed by half a row."""
-    blocks: list[list[float]] = []
-    for one, count in zip(ones, counts):
+    """The non-decreasing share of ones for each bin (pool adjacent violators).
+
+    Each share is smoothed by one average row; bins without rows lie between their neighbours.
+    """
+    full, blocks = np.flatnonzero(counts), []
+    for one, count in zip(ones[full], counts[full]):
         blocks.append([one, count, 1])
         while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
-    share = ones.sum() / max(1, counts.sum())
-    return np.concatenate([[(o + share) / (c + 1)] * int(k) for o, c, k in blocks])
+    share = ones.sum() / counts.sum()
+    levels = np.concatenate([[(o + share) / (c + 1)] * int(k) for o, c, k in blocks])
+    return np.interp(np.arange(len(counts)), full, np.maximum.accumulate(levels))
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, width: int = 256, ridge: float = 1e-4,
