@@ -49,14 +49,12 @@ def link_conversations(messages: DataFrame) -> DataFrame:
              .groupBy("thread", "message_id", "level", "origin").agg(F.count("*").alias("n")))
     parents = votes.groupBy("thread", "message_id").agg(F.max_by("origin.message_id", F.struct(-F.col("level"), "n", "origin")).alias("parent_id"))
     state = stored(parsed.select("thread", "message_id").join(parents, ["thread", "message_id"], "left").select(
-        "thread", "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"), F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth")), "replies")
-    while True:
-        above = state.select("thread", F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        further = stored(state.join(above, ["thread", "top"], "left").select(
-            "thread", "message_id", "parent_id", F.coalesce("higher", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "replies")
-        done = further.agg(F.sum("depth")).first() == state.agg(F.sum("depth")).first()
-        state = further
-        if done:
-            break
+        "thread", "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"),
+        F.col("parent_id").isNotNull().cast("int").alias("depth"), F.col("parent_id").isNotNull().alias("open")), "replies")
+    while state.where("open").head(1):
+        above = state.select("thread", F.col("message_id").alias("top"), F.struct("top", "depth", "open").alias("above"))
+        further = state.where("open").join(above, ["thread", "top"]).select(
+            "thread", "message_id", "parent_id", "above.top", (F.col("depth") + F.col("above.depth")).alias("depth"), "above.open")
+        state = stored(state.where("not open").union(further), "replies")
     return parsed.drop("keys", "sent").join(state, ["thread", "message_id"]).select(
         "thread", F.col("top").alias("conversation"), "depth", "message_id", "parent_id", "role", "text")
