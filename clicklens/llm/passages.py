@@ -7,6 +7,7 @@ from math import ceil, log
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,24 +81,34 @@ def repeated_passages(documents: DataFrame, recall: float = 0.95, doc_id: str =
     places = stored(own.select("same", "text").mapInPandas(mark, "same long, at int, band long"), "paragraph-bands")
     shared = places.groupBy("band").agg(F.min("same").alias("low"), F.max("same").alias("high")).where("low < high").select("band")
     wanted = places.join(shared, "band").groupBy("same").agg(F.collect_set(F.struct("at", "band")).alias("marks"))
-    ids = stored(own.select("doc_id", "same", F.xxhash64("doc_id", "text").alias("row")), "text-ids")
+    words = F.size(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}_]+"), F.lit(0)))
+    ids = stored(own.select("doc_id", "same", F.xxhash64("doc_id", "text").alias("row"), words.alias("n_words")), "text-ids")
     texts = ids.groupBy("same").agg(F.min("row").alias("row"), F.min("doc_id").alias("least"), F.count("*").alias("copies"))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = PARAGRAPH - WORDS + 1
         for batch in batches:
-            for same, text, marks in zip(batch["same"], batch["text"], batch["marks"]):
-                words, begins, _ = word_hashes([text])
-                shingles = (shingle_hashes(words, begins, WORDS)[0] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                rows = [(same, m["band"], side, first, shingles[first : first + width])
-                        for m in marks for side, first in enumerate((m["at"] - width + 1, m["at"]))
-                        if first >= 0 and first + PARAGRAPH <= len(words)]
-                if rows:
-                    yield pd.DataFrame(rows, columns=["same", "band", "side", "first", "shingles"])
+            same, texts, marks = batch.columns
+            texts, ends = texts.to_pylist(), np.r_[0, np.cumsum(marks.value_lengths().to_numpy())]
+            at, band = (marks.flatten().field(i).to_numpy() for i in (0, 1))
+            for part in portions(texts):
+                words, begins, _ = word_hashes(texts[part])
+                shingles, offsets = shingle_hashes(words, begins, WORDS)
+                owner = np.repeat(np.arange(part.stop - part.start), np.diff(ends[part.start : part.stop + 1]))
+                own = slice(ends[part.start], ends[part.stop])
+                for side, first in enumerate((at[own] - width + 1, at[own])):
+                    fits = (first >= 0) & (first + PARAGRAPH <= np.diff(begins)[owner])
+                    places = (offsets[owner] + first)[fits][:, None] + np.arange(width)
+                    hashes = (shingles[places.ravel()] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    n = int(fits.sum())
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(same.to_numpy()[part][owner[fits]]), pa.array(band[own][fits]), pa.array(np.full(n, side, np.int32)),
+                        pa.array(first[fits].astype(np.int32)), pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * width, hashes),
+                    ], ["same", "band", "side", "first", "shingles"])
 
     chosen = own.withColumn("row", F.xxhash64("doc_id", "text")).drop("same", "doc_id").join(
         texts.select("same", "row").join(wanted, "same"), "row").dropDuplicates(["row"])
-    paragraphs = stored(chosen.select("same", "text", "marks").mapInPandas(
+    paragraphs = stored(chosen.select("same", "text", "marks").mapInArrow(
         cut, "same long, band long, side int, first int, shingles array<int>"), "paragraphs")
     paragraphs = paragraphs.join(texts.select("same", "least"), "same").withColumn("order", F.struct("least", "same"))
     first = paragraphs.groupBy("band", "side").agg(
@@ -115,9 +126,8 @@ def repeated_passages(documents: DataFrame, recall: float = 0.95, doc_id: str =
     passages = spans.groupBy("passage", "least", "opens").agg((F.max("first") + PARAGRAPH - F.col("opens")).alias("n_words"), F.min("kept").alias("kept"))
     partial = passages.join(clusters, F.col("passage") == F.col("node")).select(
         F.col("least").alias("doc_id"), F.col("opens").alias("first_word"), "n_words", F.col("component").alias("cluster"), F.col("kept").alias("kept_doc_id"))
-    copies = ids.join(texts.where("copies > 1").select("same", "least"), "same").where("doc_id <> least")
-    lengths = own.select("doc_id", "same", F.size(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}_]+"), F.lit(0))).alias("n_words"))
-    whole = copies.join(lengths.dropDuplicates(["doc_id", "same"]), ["doc_id", "same"]).where(F.col("n_words") >= PARAGRAPH).select(
+    copies = ids.where(F.col("n_words") >= PARAGRAPH).join(texts.where("copies > 1").select("same", "least"), "same")
+    whole = copies.where("doc_id <> least").select(
         "doc_id", F.lit(0).alias("first_word"), "n_words", F.col("same").alias("cluster"), F.col("least").alias("kept_doc_id"))
     return partial.union(whole)
 
