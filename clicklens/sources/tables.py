@@ -11,6 +11,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's path for a file stream, which takes a single file only as a match of a pattern."""
+    return table_path(data_dir, f"{{{name}}}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of `data_dir` with its declared schema (no inference)."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clicklens.plans.sqlparts import parsed_lines
 from clicklens.schemas import ACTION_COLUMNS, ACTION_LOG_LINES
 from clicklens.sources import logs
-from clicklens.sources.tables import table_path as table_path_of
+from clicklens.sources.tables import stream_path
 from clicklens.workspace import new_run_dir
 
 
@@ -62,7 +62,7 @@ def streaming_action_ingest(spark: SparkSession, data_dir: str, table_path: str
     run = new_run_dir(spark, "stream-ingest")
     table_path = table_path or f"{run}/table"
     checkpoint_path = checkpoint_path or f"{run}/checkpoint"
-    query = start_ingest(line_stream(spark, table_path_of(data_dir, "action_log_lines")), table_path, checkpoint_path)
+    query = start_ingest(line_stream(spark, stream_path(data_dir, "action_log_lines")), table_path, checkpoint_path)
     query.awaitTermination()
     return read_ingested(spark, table_path)
 
