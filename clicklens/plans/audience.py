@@ -167,12 +167,18 @@ def audience_page_conversion(t: TaskTables, sessions: DataFrame | None = None) -
     """Page conversion over a task's rows, restricted to its qualifying sessions."""
     pages = paths.timed_pages(t.rows())
     steps = t.restrict(paths.session_steps(pages), sessions)
-    page_rows = t.restrict(
-        pages.groupBy("session_id", "page_id").agg(F.count(F.lit(1)).alias("rows")), sessions
-    ).groupBy("page_id").agg(F.sum("rows").alias("rows"))
+    page_rows = t.restrict(paths.session_page_rows(pages), sessions).groupBy("page_id").agg(F.sum("rows").alias("rows"))
     return paths.page_conversion(steps, page_rows)
 
 
+def session_step_paths(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
+    """The three-page paths within the task's sessions, ranked by how often they occur."""
+    t = TaskTables(spark, data_dir, task_id)
+    pages, sessions = paths.timed_pages(t.rows()), t.rule_sessions()
+    return paths.ranked_paths(t.restrict(paths.session_paths(pages), sessions),
+                              t.restrict(paths.session_page_rows(pages), sessions))
+
+
 def age_cohort_breakdown(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID,
                          as_of_year: int = 2026) -> DataFrame:
     """Sessions, users and total lengths per birth decade,

@@ -148,6 +148,16 @@ pc AS (SELECT page_id AS from_page, count(*) AS rows FROM k GROUP BY 1),
 n AS (SELECT from_page, to_page, count(*) AS n FROM st WHERE to_page IS NOT NULL GROUP BY 1, 2)
 SELECT n.from_page, n.to_page, n.n, {q.share('n.n', 'pc.rows')} AS rate FROM n JOIN pc USING (from_page)"""
 
+SESSION_STEP_PATHS_SQL = PAGE_CONVERSION_RATES_SQL.split("st AS (")[0] + f"""
+st AS (
+  SELECT page_id AS first_page, lead(page_id) OVER w AS second_page, lead(page_id, 2) OVER w AS third_page
+  FROM k WINDOW w AS (PARTITION BY session_id ORDER BY t, page_id)
+),
+pc AS (SELECT page_id AS first_page, count(*) AS rows FROM k GROUP BY 1),
+n AS (SELECT first_page, second_page, third_page, count(*) AS n FROM st WHERE third_page IS NOT NULL GROUP BY 1, 2, 3)
+SELECT rank() OVER (ORDER BY n DESC) AS rank, first_page, second_page, third_page, n, {q.share('n', 'pc.rows')} AS rate
+FROM n JOIN pc USING (first_page)"""
+
 AGE_COHORT_BREAKDOWN_SQL = AUDIENCE_PREFIX + """
 SELECT CAST(floor(({as_of_year} - age) / 10) * 10 AS INTEGER) AS cohort, count(*) AS sessions,
   count(DISTINCT user_id) AS users, CAST(coalesce(sum(visit_length), 0) AS BIGINT) AS visit_seconds,

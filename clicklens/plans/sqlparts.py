@@ -10,6 +10,11 @@ def clean(x: str) -> str:
     return f"(CASE WHEN {x} NOT IN ('null', '\\N', '') THEN {x} END)"
 
 
+def keyword(x: str) -> str:
+    """A keyword in lower case without surrounding white space."""
+    return f"lower(regexp_replace({clean(x)}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'))"
+
+
 def int64(x: str) -> str:
     return f"(CASE WHEN regexp_full_match({x}, '-?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END)"
 

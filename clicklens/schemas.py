@@ -82,6 +82,15 @@ PROFILE_EXPORTS = T.StructType([
     T.StructField("record", T.StringType()),
 ])
 
+STORED_REPORTS = T.StructType([
+    T.StructField("task_id", T.LongType()),
+    T.StructField("report", T.StringType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("share", T.DoubleType()),
+    T.StructField("stored_at", T.TimestampNTZType()),
+])
+
 TABLES = {
     "visit_actions": VISIT_ACTIONS,
     "action_log_lines": ACTION_LOG_LINES,
@@ -89,6 +98,7 @@ TABLES = {
     "product_catalog": PRODUCT_CATALOG,
     "analysis_tasks": ANALYSIS_TASKS,
     "profile_exports": PROFILE_EXPORTS,
+    "stored_reports": STORED_REPORTS,
 }
 
 USER_COLUMNS = [f.name for f in USER_PROFILES.fields]

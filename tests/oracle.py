@@ -11,7 +11,7 @@ import os
 import duckdb
 
 TABLES = ["visit_actions", "action_log_lines", "user_profiles", "product_catalog",
-          "analysis_tasks", "profile_exports"]
+          "analysis_tasks", "profile_exports", "stored_reports"]
 
 
 def data_root() -> str:

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from clicklens.operators.distributions import STEP_BUCKETS, VISIT_BUCKETS
-from clicklens.plans import activity, audience, catalog, ingest, tasks
+from clicklens.plans import activity, audience, catalog, etl, ingest, reports, shopping, tasks
 from clicklens.plans import audience_sql as asql
 from clicklens.streaming import counts as stream_counts
 from clicklens.streaming import ingest as stream_ingest
@@ -28,6 +28,7 @@ TASK_JOBS = [
     ("top_categories_by_measure", audience.top_categories_by_measure, asql.TOP_CATEGORIES_BY_MEASURE_SQL),
     ("top_sessions_per_category", audience.top_sessions_per_category, asql.TOP_SESSIONS_PER_CATEGORY_SQL),
     ("page_conversion_rates", audience.page_conversion_rates, asql.PAGE_CONVERSION_RATES_SQL),
+    ("session_step_paths", audience.session_step_paths, asql.SESSION_STEP_PATHS_SQL),
     ("age_cohort_breakdown", audience.age_cohort_breakdown, asql.AGE_COHORT_BREAKDOWN_SQL),
     ("dimension_breakdown", audience.dimension_breakdown, asql.DIMENSION_BREAKDOWN_SQL),
 ]
@@ -73,6 +74,12 @@ TABLE_JOBS = [
     ("filter_action_time", catalog.filter_action_time, catalog.FILTER_ACTION_TIME_SQL),
     ("ordered_preview", catalog.ordered_preview, catalog.ORDERED_PREVIEW_SQL),
     ("register_views", catalog.register_views, catalog.REGISTER_VIEWS_SQL),
+    ("unpaid_orders", shopping.unpaid_orders, shopping.UNPAID_ORDERS_SQL),
+    ("products_bought_together", shopping.products_bought_together, shopping.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("keyword_purchase_attribution", shopping.keyword_purchase_attribution, shopping.KEYWORD_PURCHASE_ATTRIBUTION_SQL),
+    ("group_category_preferences", shopping.group_category_preferences, shopping.GROUP_CATEGORY_PREFERENCES_SQL),
+    ("load_reconciliation", etl.load_reconciliation, etl.LOAD_RECONCILIATION_SQL),
+    ("task_report_history", reports.task_report_history, reports.TASK_REPORT_HISTORY_SQL),
     ("streaming_action_ingest", stream_ingest.streaming_action_ingest, stream_ingest.STREAMING_ACTION_INGEST_SQL),
     ("streaming_hourly_action_counts", stream_counts.streaming_hourly_action_counts,
      stream_counts.STREAMING_HOURLY_ACTION_COUNTS_SQL),
