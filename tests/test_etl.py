@@ -92,14 +92,26 @@ def test_append_and_drop(spark, scratch):
     assert etl.partition_drop(spark, table, dt.date(2030, 1, 1)).count() == 1
 
 
-def test_backfill_resumes(spark, scratch):
+def test_backfill_resumes(spark, scratch, monkeypatch):
     lines = lines_df(spark, LINES)
     t1 = new_table(spark, os.path.join(scratch, "one"))
     whole = sorted(map(tuple, etl.backfill_action_load(
         spark, t1, lines, os.path.join(scratch, "ledger1"), days_per_batch=1).collect()), key=repr)
     t2 = new_table(spark, os.path.join(scratch, "two"))
     ledger = os.path.join(scratch, "ledger2")
-    etl.backfill_action_load(spark, t2, lines, ledger, days_per_batch=1, stop_after_batches=1)
+    overwrite, written = etl.fact_table.overwrite_days, []
+
+    def failing(table, rows):
+        if written:
+            raise OSError("the write fails")
+        written.append(table)
+        overwrite(table, rows)
+
+    with monkeypatch.context() as m:
+        m.setattr(etl.fact_table, "overwrite_days", failing)
+        with pytest.raises(OSError):
+            etl.backfill_action_load(spark, t2, lines, ledger, days_per_batch=1)
+    assert spark.read.parquet(ledger).count() == 1
     resumed = sorted(map(tuple, etl.backfill_action_load(spark, t2, lines, ledger, days_per_batch=1).collect()),
                      key=repr)
     assert whole == resumed

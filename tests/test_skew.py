@@ -6,11 +6,14 @@ import datetime as dt
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from clicklens.operators import paths, rankings
 from clicklens.operators.sessions import session_summary
-from clicklens.schemas import VISIT_ACTIONS
+from clicklens.plans import audience
+from clicklens.schemas import ANALYSIS_TASKS, USER_PROFILES, VISIT_ACTIONS
+from tests.fixtures import write_tables
 
 DAY = dt.date(2026, 4, 1)
 
@@ -111,3 +114,33 @@ def test_copies_of_one_row_are_combined_before_the_step_window(spark):
             break
         subtree.append(line)
     assert any("HashAggregate(keys=[session_id, ts, page_id]" in line for line in subtree)
+
+
+@pytest.mark.parametrize("rule", ['"categoryIds":"1,2,3"', '"keywords":"lamp"', '"sex":"female"'])
+def test_hot_session_is_split_when_its_actions_are_selected(spark, scratch, rule):
+    # Made-up data: one session holds a third of all rows.
+    rows = [(*r[:5], "lamp" if i % 3 == 0 else None, *r[6:]) for i, r in enumerate(make_rows())]
+    param = '{"startDate":"2026-04-01","endDate":"2026-04-01",' + rule + "}"
+    task = (1, "t", None, None, None, "session_agg", "created", param)
+    write_tables(spark, scratch, user_profiles=spark.createDataFrame(
+        [(1, "a", "A", 30, "chef", "Halvik", "female"), (2, "b", "B", 40, "chef", "Halvik", "female")], USER_PROFILES),
+        analysis_tasks=spark.createDataFrame([task], ANALYSIS_TASKS))
+    spark.createDataFrame(rows, VISIT_ACTIONS).repartition(8).write.parquet(f"{scratch}/visit_actions.parquet")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        got = audience.audience_actions(spark, scratch, 1)
+        assert len(got.collect()) == len(rows)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    semi = [line for line in plan.split("Initial Plan")[0].splitlines() if "LeftSemi" in line]
+    assert semi and all("skew=true" in line for line in semi)
