@@ -144,3 +144,21 @@ def test_hot_session_is_split_when_its_actions_are_selected(spark, scratch, rule
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     semi = [line for line in plan.split("Initial Plan")[0].splitlines() if "LeftSemi" in line]
     assert semi and all("skew=true" in line for line in semi)
+
+
+def test_three_page_paths_with_copies(spark):
+    # Made-up data: repeated rows, and minutes that hold a single row.
+    rows = make_rows()[:1800]
+    rows += [(DAY, 1, "hot", 4, "2026-04-01 12:00:00", None, None, None, None, None, None, None, 1)] * 900 + rows[:40]
+    by_session, want = {}, {}
+    for r in rows:
+        by_session.setdefault(r[2], []).append((r[4], r[3]))
+    for items in by_session.values():
+        items.sort()
+        for step in zip(items, items[1:], items[2:]):
+            path = tuple(page for _, page in step)
+            want[path] = want.get(path, 0) + 1
+    pages = paths.timed_pages(spark.createDataFrame(rows, VISIT_ACTIONS).repartition(8))
+    got = paths.ranked_paths(paths.session_paths(pages), paths.session_page_rows(pages)).collect()
+    assert {(r["first_page"], r["second_page"], r["third_page"]): r["n"] for r in got} == want
+    assert all(r["rank"] == 1 + sum(n > r["n"] for n in want.values()) for r in got)
