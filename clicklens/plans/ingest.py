@@ -109,14 +109,17 @@ def line_validation(lines: DataFrame) -> DataFrame:
 
 
 def action_line_validation(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Validity and first problem of every line; invalid lines are written
-    with their reason to a quarantine table (default: a fresh folder under
-    the shared checkpoint folder)."""
+    """Validity and first problem of every line.
+
+    Lines are checked once and the results written to a table partitioned by
+    `valid` (default: a fresh folder under the shared checkpoint folder).  Its
+    partition valid=false is the quarantine, which also keeps the lines' text."""
     lines = read_table(spark, data_dir, "action_log_lines")
     checked = line_validation(lines)
     quarantine_path = quarantine_path or new_run_dir(spark, "quarantine")
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
-    return checked.drop("line")
+    kept = checked.withColumn("line", F.when(~F.col("valid"), F.col("line")))
+    kept.write.mode("overwrite").partitionBy("valid").parquet(quarantine_path)
+    return spark.read.schema(kept.schema).parquet(quarantine_path).select(*logs.LINE_KEY, "valid", "reason")
 
 
 def _validation_sql() -> str:

@@ -4,11 +4,12 @@ import os
 import pytest
 
 from clicklens.plans import etl
+from clicklens.plans.ingest import action_line_validation
 from clicklens.sources import fact_table, logs
 from clicklens.sources.export import export_logs
 from clicklens.sources.staging import staging_rows
 from clicklens.streaming.ingest import fact_rows
-from tests.fixtures import actions_df, lines_df, log_line
+from tests.fixtures import actions_df, lines_df, log_line, write_tables
 
 DAY = dt.date(2018, 9, 20)
 
@@ -151,3 +152,17 @@ def test_stream_rows_match_batch(spark):
     rows = fact_rows(lines).collect()
     assert len(rows) == len(LINES)
     assert {r["the_date"] for r in rows} == {DAY, dt.date(2018, 9, 21), dt.date(2018, 9, 22)}
+
+
+def test_quarantine_holds_the_invalid_lines(spark, scratch):
+    # Made-up lines: one good, one blank, one with a corrupted user id.
+    good, bad = log_line(), log_line(user="12x")
+    lines = [("2018/9/20", "visit.log", i, line) for i, line in enumerate([good, "", bad])]
+    names = ["log_dir", "file_name", "line_no", "line"]
+    table = spark.createDataFrame(lines, "log_dir string, file_name string, line_no long, line string")
+    write_tables(spark, scratch, action_log_lines=table.select(*[n for n in lines_df(spark, []).columns if n in names]))
+    path = os.path.join(scratch, "checked")
+    got = action_line_validation(spark, scratch, path).collect()
+    assert {r["line_no"]: r["reason"] for r in got} == {0: None, 1: "blank", 2: "bad_number"}
+    kept = spark.read.parquet(path).where("not valid").collect()
+    assert {r["line"]: r["reason"] for r in kept} == {"": "blank", bad: "bad_number"}
