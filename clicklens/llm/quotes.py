@@ -24,6 +24,12 @@ def passages(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), parsed)
 
 
+def unquoted(lines: Column) -> Column:
+    """The text that a message adds itself, from its parsed lines."""
+    text = F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
+    return F.trim(F.regexp_replace(text, r"^\n+|\n+$", ""))
+
+
 def link_conversations(messages: DataFrame) -> DataFrame:
     """Order messages (thread, message_id, sent, role, text) by what they reply to.
 
@@ -34,14 +40,14 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     leads nowhere.  A message without a known parent opens a conversation.
 
     Returns thread, conversation (its first message), depth, message_id, parent_id, role and
-    text without quotes; depth, then message_id, is the reply order.  Rows without thread or
-    message_id are left out of no result but link to nothing; of rows with equal thread and
-    message_id, one counts.  Null texts become empty.
+    text without quotes; depth, then message_id, is the reply order.  Every row without thread or
+    message_id is a conversation of its own; of other rows with equal thread and message_id, one
+    counts.  Null texts become empty.
     """
-    own = messages.groupBy("thread", "message_id").agg(F.min(F.struct("sent", "role", "text")).alias("m")).select("thread", "message_id", "m.*")
+    known = F.col("thread").isNotNull() & F.col("message_id").isNotNull()
+    own = messages.where(known).groupBy("thread", "message_id").agg(F.min(F.struct("sent", "role", "text")).alias("m")).select("thread", "message_id", "m.*")
     lines = own.withColumn("lines", passages(F.col("text")))
-    text = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
-    parsed = stored(lines.select("thread", "message_id", "sent", "role", F.trim(F.regexp_replace(text, r"^\n+|\n+$", "")).alias("text"),
+    parsed = stored(lines.select("thread", "message_id", "sent", "role", unquoted(F.col("lines")).alias("text"),
                                  F.array_distinct(F.transform(F.filter("lines", lambda x: x["key"].isNotNull()), lambda x: F.struct(x["level"].alias("level"), x["key"].alias("key")))).alias("keys")), "messages")
     each = parsed.select("thread", "message_id", "sent", F.explode("keys").alias("k")).select("thread", "message_id", "sent", "k.*")
     written = each.where("level = 0").groupBy("thread", "key").agg(F.min(F.struct("sent", "message_id")).alias("origin"))
@@ -56,5 +62,9 @@ def link_conversations(messages: DataFrame) -> DataFrame:
         further = state.where("open").join(above, ["thread", "top"]).select(
             "thread", "message_id", "parent_id", "above.top", (F.col("depth") + F.col("above.depth")).alias("depth"), "above.open")
         state = stored(state.where("not open").union(further), "replies")
-    return parsed.drop("keys", "sent").join(state, ["thread", "message_id"]).select(
+    linked = parsed.drop("keys", "sent").join(state, ["thread", "message_id"]).select(
         "thread", F.col("top").alias("conversation"), "depth", "message_id", "parent_id", "role", "text")
+    alone = messages.where(~known).withColumn("lines", passages(F.col("text"))).select(
+        "thread", F.col("message_id").alias("conversation"), F.lit(0).alias("depth"), "message_id",
+        F.lit(None).cast(messages.schema["message_id"].dataType).alias("parent_id"), "role", unquoted(F.col("lines")).alias("text"))
+    return linked.union(alone)

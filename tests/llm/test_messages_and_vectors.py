@@ -32,9 +32,12 @@ def test_quotes_lead_to_their_messages(spark):
     # An invented conversation; message 4 quotes 1, and 3 nests two levels.
     rows = [("t", 1, 1, "user", "How long does\nthe trip take?"), ("t", 2, 2, "assistant", "> the trip take?\nTwo hours."),
             ("t", 3, 3, "user", ">> the trip take?\n> Two  HOURS\n\nThanks!"), ("t", 4, 4, "user", "> How long does\nI wonder too."),
-            ("u", 1, 1, "user", "> Two hours.\nUnrelated"), ("u", 2, 2, None, None)]
+            ("u", 1, 1, "user", "> Two hours.\nUnrelated"), ("u", 2, 2, None, None),
+            (None, 1, 1, "user", "> Lost\nfirst"), (None, 1, 1, "user", "second"), ("u", None, 3, "user", "third")]
     df = spark.createDataFrame(rows, "thread string, message_id int, sent int, role string, text string")
-    got = {(r.thread, r.message_id): (r.conversation, r.depth, r.parent_id, r.text) for r in quotes.link_conversations(df).collect()}
+    linked = quotes.link_conversations(df).collect()
+    assert sorted(r.text for r in linked if r.thread is None or r.message_id is None) == ["first", "second", "third"]
+    got = {(r.thread, r.message_id): (r.conversation, r.depth, r.parent_id, r.text) for r in linked if r.thread and r.message_id}
     assert got == {("t", 1): (1, 0, None, rows[0][4]), ("t", 2): (1, 1, 1, "Two hours."), ("t", 3): (1, 2, 2, "Thanks!"),
                    ("t", 4): (1, 1, 1, "I wonder too."), ("u", 1): (1, 0, None, "Unrelated"), ("u", 2): (2, 0, None, "")}
 
