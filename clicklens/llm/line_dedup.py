@@ -86,8 +86,9 @@ def remove_common_lines(documents: DataFrame, min_documents: int = 10, text: str
 
     Keys ignore outer white space and ASCII case; blank lines always stay.  Distinct keys are
     spread over shards, each a minimal perfect hash into arrays of fingerprints and counts.
-    Documents are dealt into blocks, and each block asks the shards once for each of its
-    distinct keys, so a line that a third of all documents share costs one question a block.
+    Documents are dealt into blocks, at least four for each split of the input, so that a block
+    fits in memory at any size.  Each block asks the shards once for each of its distinct keys,
+    so a line that a third of all documents share costs one question a block.
     Two different lines are taken for one only if their 64-bit hashes agree.
 
     Returns all rows and columns with the remaining text, n_lines (before) and n_dropped.
@@ -95,7 +96,8 @@ def remove_common_lines(documents: DataFrame, min_documents: int = 10, text: str
     """
     spark = documents.sparkSession
     block, names = unique_name("block"), [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
-    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    splits = documents.select(F.spark_partition_id().alias("p")).agg(F.max("p")).first()[0] or 0
+    blocks = 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), splits + 1)
     dealt = documents.select(*names, F.pmod(F.xxhash64(text, *[c for c in names if c == "doc_id"]), F.lit(blocks)).alias(block))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
