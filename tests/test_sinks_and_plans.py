@@ -5,7 +5,7 @@ import uuid
 from clicklens.operators.filters import date_range
 from clicklens.operators.tasks import lookup_task
 from clicklens.plans import activity, audience, catalog
-from clicklens.sources.jdbc import DERBY_DRIVER, LOCAL_DERBY_URL, jdbc_append, jdbc_read
+from clicklens.sources.jdbc import DERBY_DRIVER, LOCAL_DERBY_URL, jdbc_append, jdbc_append_once, jdbc_read
 from clicklens.sources.tables import read_table
 from tests.fixtures import users_df
 
@@ -24,6 +24,15 @@ def test_jdbc_append_keeps_existing_rows(spark):
     assert sorted(r["user_id"] for r in back.collect()) == [1, 1, 2, 2, 3, 3]
 
 
+def test_rows_written_twice_arrive_once(spark):
+    table = f"USERS_{uuid.uuid4().hex[:8].upper()}"
+    users = users_df(spark)
+    # A task repeated after its commit leaves the same rows twice.
+    jdbc_append_once(users.union(users), LOCAL_DERBY_URL, table, key="user_id", driver=DERBY_DRIVER)
+    back = jdbc_read(spark, LOCAL_DERBY_URL, table, driver=DERBY_DRIVER)
+    assert back.columns == users.columns and sorted(r["user_id"] for r in back.collect()) == [1, 2, 3]
+
+
 def test_task_lookup_pushes_the_key_into_the_database(spark, data_root):
     table = f"TASKS_{uuid.uuid4().hex[:8].upper()}"
     tasks = read_table(spark, os.path.join(data_root, "sf0.001"), "analysis_tasks")
