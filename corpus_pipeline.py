@@ -26,8 +26,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that ten documents share, and documents of which nothing is left."""
-    rows = remove_common_lines(docs).where(F.trim("text") != "")
+    """Keep lines that ten documents share in the first of them only, and drop documents of which nothing is left.
+
+    The first of many copies so stays whole, for the next stage to keep.
+    """
+    rows = remove_common_lines(docs, keep_first="doc_id").where(F.trim("text") != "")
     return rows.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clicklens.llm import contamination, line_dedup, near_join, packing, passages, quality
 from clicklens.llm.components import connected_components
 
@@ -38,6 +39,17 @@ def test_common_lines_go_everywhere(spark):
     assert line_dedup.remove_common_lines(df).columns == [*df.columns, "n_lines", "n_dropped"]
 
 
+def test_one_of_many_copies_stays_whole(spark):
+    copy = "first line\nsecond line\nfirst line"
+    rows = [(i, copy) for i in (*range(20, 5, -1), 6, None)] + [(1, "own\nSECOND line"), (None, "lost\nid")] + [(None, "lost\nid")] * 11
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = [(r.doc_id, r.text) for r in line_dedup.remove_common_lines(df, 10, keep_first="doc_id").collect() if r.text]
+    assert sorted(got, key=str) == [(1, "own\nSECOND line"), (6, "first line\nfirst line"), (None, "lost\nid")]
+    docs = spark.createDataFrame([(i, copy, len(copy)) for i in range(30)], "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.without_near_duplicates(spark, corpus_pipeline.without_common_lines(spark, docs, ""), "")
+    assert [tuple(r) for r in left.collect()] == [(0, copy, len(copy))]
+
+
 def test_line_index_is_minimal_and_perfect():
     keys = np.random.default_rng(1).integers(1, 2**63, 5000).astype(np.uint64)
     levels, numbers = line_dedup.build_index(keys)
