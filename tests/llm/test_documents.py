@@ -90,6 +90,25 @@ def test_passages_within_other_text(spark):
     assert [(r.doc_id, r.first_word, r.n_words, r.kept_doc_id) for r in whole] == [(1, 0, 80, 0)]
 
 
+def test_passages_reach_as_far_as_texts_agree(spark):
+    shared = words(98, 50)
+    tokens = [words(i, 80) for i in range(5)]
+    # The first text holds every few words of the passage, each time between others.
+    tokens[0] = [w for at in range(46) for w in (*shared[at : at + 5], f"stray{at}")]
+    tokens[2][20:20] = shared
+    tokens[3] = ["early", *shared[20:25], *tokens[3][:30], *shared, *tokens[3][30:50], *shared, *tokens[3][50:]]
+    got = passages.repeated_passages(frame(spark, [" ".join(t) for t in tokens])).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.kept_doc_id) for r in got) == [(3, 36, 50, 2), (3, 106, 50, 2)]
+    assert len({r.cluster for r in got}) == 1
+
+
+def test_passages_agree_with_the_longest_of_several_texts(spark):
+    shared = words(97, 90)
+    tokens = [words(i, 30) + shared[a:b] + words(i + 20, 30) for i, (a, b) in enumerate([(30, 62), (0, 90), (0, 90)])]
+    got = passages.repeated_passages(frame(spark, [" ".join(t) for t in tokens])).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.kept_doc_id) for r in got) == [(1, 60, 32, 0), (2, 30, 90, 0)]
+
+
 def distance(pattern, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(pattern, 1):
