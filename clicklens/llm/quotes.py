@@ -40,12 +40,15 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     leads nowhere.  A message without a known parent opens a conversation.
 
     Returns thread, conversation (its first message), depth, message_id, parent_id, role and
-    text without quotes; depth, then message_id, is the reply order.  Every row without thread or
-    message_id is a conversation of its own; of other rows with equal thread and message_id, one
-    counts.  Null texts become empty.
+    text without quotes; depth, then message_id, is the reply order.  Different messages may share
+    a message_id, so message_key, parent_key and conversation_key tell them apart.  Only rows equal
+    in every column are merged.  Every row without thread or message_id is a conversation of its
+    own.  Null texts become empty.
     """
-    known = F.col("thread").isNotNull() & F.col("message_id").isNotNull()
-    own = messages.where(known).groupBy("thread", "message_id").agg(F.min(F.struct("sent", "role", "text")).alias("m")).select("thread", "message_id", "m.*")
+    content = F.xxhash64("message_id", "sent", F.col("sent").isNull(), "role", F.col("role").isNull(), "text", F.col("text").isNull())
+    messages = messages.withColumn("message_id", F.struct(F.col("message_id").alias("id"), content.alias("key")))
+    known = F.col("thread").isNotNull() & F.col("message_id.id").isNotNull()
+    own = messages.where(known).select("thread", "message_id", "sent", "role", "text").dropDuplicates(["thread", "message_id"])
     lines = own.withColumn("lines", passages(F.col("text")))
     parsed = stored(lines.select("thread", "message_id", "sent", "role", unquoted(F.col("lines")).alias("text"),
                                  F.array_distinct(F.transform(F.filter("lines", lambda x: x["key"].isNotNull()), lambda x: F.struct(x["level"].alias("level"), x["key"].alias("key")))).alias("keys")), "messages")
@@ -67,4 +70,7 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     alone = messages.where(~known).withColumn("lines", passages(F.col("text"))).select(
         "thread", F.col("message_id").alias("conversation"), F.lit(0).alias("depth"), "message_id",
         F.lit(None).cast(messages.schema["message_id"].dataType).alias("parent_id"), "role", unquoted(F.col("lines")).alias("text"))
-    return linked.union(alone)
+    return linked.union(alone).select(
+        "thread", F.col("conversation.id").alias("conversation"), "depth", F.col("message_id.id").alias("message_id"),
+        F.col("parent_id.id").alias("parent_id"), "role", "text", F.col("message_id.key").alias("message_key"),
+        F.col("parent_id.key").alias("parent_key"), F.col("conversation.key").alias("conversation_key"))

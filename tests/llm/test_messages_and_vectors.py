@@ -28,6 +28,16 @@ def test_surrogates_keep_form_and_identity(spark):
     assert again == {i: r.text for i, r in got.items()}
 
 
+def test_different_messages_may_share_an_id(spark):
+    # An invented conversation with a repeated number.
+    rows = [("t", 1, 1, "user", None), ("t", 1, 1, "user", "Where is it?"), ("t", 1, 1, "user", "Where is it?"), ("t", 1, 1, "user", "Hello"),
+            ("t", 2, 2, "assistant", "> Where is it?\nHere.")]
+    df = spark.createDataFrame(rows, "thread string, message_id int, sent int, role string, text string")
+    got = {r.text: r for r in quotes.link_conversations(df).collect()}
+    assert set(got) == {"", "Where is it?", "Hello", "Here."} and quotes.link_conversations(df).count() == 4
+    assert got["Here."].parent_key == got["Here."].conversation_key == got["Where is it?"].message_key != got["Hello"].message_key
+
+
 def test_quotes_lead_to_their_messages(spark):
     # An invented conversation; message 4 quotes 1, and 3 nests two levels.
     rows = [("t", 1, 1, "user", "How long does\nthe trip take?"), ("t", 2, 2, "assistant", "> the trip take?\nTwo hours."),
