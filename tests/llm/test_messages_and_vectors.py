@@ -63,6 +63,18 @@ def test_token_files_across_blocks(spark, scratch, monkeypatch):
     assert [r.n_tokens for r in got] == [*lengths, 2] and [r.document for r in got] == list(range(7))
 
 
+def test_token_files_are_never_loaded_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_counts, "BLOCK_TOKENS", 1000)
+    with open(f"{scratch}/one file.bin", "wb") as file:
+        file.write(np.array(([5] * 9 + [0]) * 800, "<u2").tobytes())
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 100)
+    try:
+        got = token_counts.count_tokens(spark, scratch, end_id=0).collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert len(got) == 800 and {r.n_tokens for r in got} == {9}
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     x = draw.integers(-5, 6, (300, 6))
