@@ -12,6 +12,10 @@ from clicklens.workspace import unique_name
 MALE, FEMALE = r"Mr|Sir|Herrn?|Monsieur|Señor|Sr|господин", r"Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Sra|госпожа"
 TITLES = f"{MALE}|{FEMALE}|Dr|Prof"
 INITIALS = "".join(sorted({title[0] for title in TITLES.split("|")}))
+# Phone numbers that end in pairs, as in France or Spain, of nine digits after the country code or the leading 0.
+PAIRS = (r"(?<![\d.])(?:(?=\+(?:[ .()-]*\d){10,13}(?![ .-]?\d))\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d{1,3}(?:[ .-]\d{2,3}){1,2}"
+         r"|(?=0(?:[ .-]?\d){9}(?![ .-]?\d))0\d{1,3}(?:[ .-]\d{2,3}){1,2}"
+         r"|(?=[6-9](?:[ .-]?\d){8}(?![ .-]?\d))[6-9]\d{1,2}[ .-]\d{2,3})(?:[ .-]\d{2}){2}(?!\d)")
 KINDS = {
     "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "secret": r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\w*\s*[=:]\s*[\"']?)[^\s\"']{6,}",
@@ -20,12 +24,13 @@ KINDS = {
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\d-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
     "number": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
-    "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{8,14}(?!\d)",
+    "phone": PAIRS + r"|(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{8,14}(?!\d)",
     "name": rf"\b(?=[{INITIALS}])(?:{TITLES})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 # Entities begin where a word does, which spares a try at every letter.  Most texts hold none
 # of the signs of one, and the short patterns pass over them quickly.
 ANY = rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(f'(?:{p})' for p in KINDS.values())})"
+WORD = r"(?<![\p{L}\p{N}_])\p{Lu}[\p{L}-]+(?:'\p{L}{2,})*|(?<![\p{L}\p{N}_])\p{Lu}'\p{L}{2,}"
 SIGNS = r"[@\d=:]", rf"\b(?=[{INITIALS}])(?:{TITLES})\.? \p{{Lu}}"
 LATIN = ("ba be bo da de do fa fe fo ga ka ke ko la le lo ma me mo na ne no pa pe ra re ro sa se so ta te to va ve vo za".split(),
          ("n", "na"))
@@ -53,7 +58,7 @@ def kind_of(entity: Column) -> Column:
 def identity(kind: Column, entity: Column) -> Column:
     """What all spellings of one entity share: a phone's last ten digits, say, or lower-case letters."""
     digits = F.regexp_replace(entity, r"\D", "")
-    return (F.when(kind == "phone", F.substring(digits, -10, 10)).when(kind.isin("card", "number"), digits)
+    return (F.when((kind == "phone") & entity.rlike(whole(PAIRS)), F.substring(digits, -9, 9)).when(kind == "phone", F.substring(digits, -10, 10)).when(kind.isin("card", "number"), digits)
             .when(kind == "secret", F.regexp_extract(entity, r"[^\s\"'=:]+$", 0))
             .when(kind.isin("email", "name"), F.lower(F.regexp_replace(entity, r"\.? ", " "))).otherwise(entity))
 
@@ -140,14 +145,15 @@ def replace_entities(documents: DataFrame, key: str, text: str = "text") -> Data
     """Replace e-mail addresses, numbers, keys, passwords and titled names in all texts.
 
     An entity gets the same surrogate wherever and however it is written, and different
-    entities get different ones.  Surrogates keep the entity's form: letter case, script,
+    entities get different ones.  Where a text names someone with a title, the words of that name
+    are replaced in the rest of the text too.  Surrogates keep the entity's form: letter case, script,
     separators, the check digit of cards, the title and gender of names.  They depend on `key`,
     without which they can't be reproduced.
 
     Returns all rows and columns, with n_replaced (an existing column of that name goes).  Texts
     without entities, nulls and empty texts stay as they are.
     """
-    row, mentions, new = (unique_name(n) for n in ("row", "mentions", "new"))
+    row, mentions, new, names, gaps = (unique_name(n) for n in ("row", "mentions", "new", "names", "gaps"))
     documents = documents.drop("n_replaced")
     has = F.coalesce((F.col(text).rlike(SIGNS[0]) | F.col(text).rlike(SIGNS[1])) & F.col(text).rlike(ANY), F.lit(False))
     found = stored(documents.where(has).withColumn(row, F.monotonically_increasing_id())
@@ -156,10 +162,20 @@ def replace_entities(documents: DataFrame, key: str, text: str = "text") -> Data
             .withColumn("kind", kind_of(F.col("entity"))).withColumn("known", identity(F.col("kind"), F.col("entity"))))
     entities = stored(each.where("kind is not null").select("kind", "known").distinct(), "entities")
     changed = each.join(distinct_surrogates(entities, key), ["kind", "known"], "left").select(
-        "row", "at", F.coalesce(poured(F.col("kind"), F.col("entity"), F.col("surrogate")), "entity").alias("new"))
-    by_row = changed.groupBy(F.col("row").alias(row)).agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias(new))
-    pieces = F.zip_with(F.split(text, ANY, -1), F.col(new), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    replaced = found.join(by_row, row).withColumn(text, F.array_join(pieces, "")).withColumn("n_replaced", F.size(new)).drop(row, mentions, new)
+        "row", "at", F.coalesce(poured(F.col("kind"), F.col("entity"), F.col("surrogate")), "entity").alias("new"),
+        F.when(F.col("kind") == "name", F.col("entity")).alias("name"))
+    by_row = changed.groupBy(F.col("row").alias(row)).agg(F.array_sort(F.collect_list(F.struct("at", "new", "name"))).alias(new))
+    pairs = F.flatten(F.transform(F.filter(new, lambda x: x["name"].isNotNull()), lambda x: F.zip_with(
+        F.split(x["name"], " "), F.split(x["new"], " "), lambda a, b: F.struct(F.regexp_replace(a, "'s?$", "").alias("word"), b.alias("new")))))
+    known = found.join(by_row, row).withColumn(names, F.filter(pairs, lambda x: x["word"] != x["new"])).withColumn(gaps, F.split(text, ANY, -1))
+    named = lambda word: F.get(F.filter(names, lambda x: x["word"] == word), F.lit(0))["new"]
+    renamed = lambda gap: F.array_join(F.zip_with(F.split(gap, WORD, -1), F.regexp_extract_all(gap, F.lit(WORD), F.lit(0)),
+                                                  lambda a, b: F.concat(a, F.coalesce(named(b), b, F.lit("")))), "")
+    rest = F.when(F.size(names) > 0, F.transform(gaps, renamed)).otherwise(F.col(gaps))
+    again = F.when(F.size(names) > 0, F.size(F.filter(F.flatten(F.transform(gaps, lambda gap: F.regexp_extract_all(gap, F.lit(WORD), F.lit(0)))),
+                                                      lambda word: named(word).isNotNull()))).otherwise(0)
+    pieces = F.zip_with(rest, F.col(new), lambda a, b: F.concat(a, F.coalesce(b["new"], F.lit(""))))
+    replaced = known.withColumn("n_replaced", F.size(new) + again).withColumn(text, F.array_join(pieces, "")).drop(row, mentions, new, names, gaps)
     return documents.where(~has).withColumn("n_replaced", F.lit(0)).unionByName(replaced)
 
 

@@ -28,6 +28,19 @@ def test_surrogates_keep_form_and_identity(spark):
     assert again == {i: r.text for i, r in got.items()}
 
 
+def test_phones_in_pairs_and_later_mentions_of_names(spark):
+    # All numbers and names here are invented.
+    texts = ["Tel. 01 23 45 67 89 ou +33 1 23 45 67 89, móvil 612 34 56 78.", "Dr Anna Schmidt came. Schmidt's talk was long, said Anna Schmidt; Schmidtke left.",
+             "Rows 10 20 30 40 50 and 612 34 56 78 90 12."]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r for r in surrogates.replace_entities(df, "key").collect()}
+    first, second, third = re.fullmatch(r"Tel\. 0([\d ]{13}) ou \+33 ([\d ]{13}), móvil ([\d ]{12})\.", got[0].text).groups()
+    assert first == second != "1 23 45 67 89" and third != "612 34 56 78" and got[0].n_replaced == 3
+    one, two = re.match(r"Dr (\w+) (\w+) came", got[1].text).groups()
+    assert got[1].text == f"Dr {one} {two} came. {two}'s talk was long, said {one} {two}; Schmidtke left."
+    assert "Schmidt" != two and got[1].n_replaced == 4 and got[2].text == texts[2]
+
+
 def test_different_messages_may_share_an_id(spark):
     # An invented conversation with a repeated number.
     rows = [("t", 1, 1, "user", None), ("t", 1, 1, "user", "Where is it?"), ("t", 1, 1, "user", "Where is it?"), ("t", 1, 1, "user", "Hello"),
