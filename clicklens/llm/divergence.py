@@ -18,8 +18,9 @@ TERM = re.compile(rb"[a-z\x80-\xff]+")
 SCALE = 1_000_000_000
 MOST_TERMS = 500_000
 BLOCK = 64
-CHUNK = 2048
+CHUNK = 4096
 ROWS = 4096
+SHARE_ROWS = 500_000
 
 
 def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,13 +51,13 @@ def share(n: str, total: str) -> Column:
 
 def skyband(rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """The rows that fewer than k others beat: at least as many uses here, at most as many in the language, and an earlier term."""
-    n, lang_n = rows["n"].to_numpy(), rows["lang_n"].to_numpy()
-    order = np.empty(len(rows), np.int64)
-    order[np.argsort(np.array([t.encode() for t in rows["term"]], object), kind="stable")] = np.arange(len(rows))
+    terms = np.array([t.encode() for t in rows["term"]], object)
+    small = np.int16 if len(rows) < 2**15 else np.int64
+    n, lang_n, order = (np.unique(c, return_inverse=True)[1].astype(small) for c in (rows["n"], rows["lang_n"], terms))
     beaten = np.zeros(len(rows), np.int64)
-    for i in range(0, len(rows), 512):
-        own = slice(i, i + 512)
-        beaten[own] = ((n >= n[own, None]) & (lang_n <= lang_n[own, None]) & (order < order[own, None])).sum(axis=1)
+    for i in range(0, len(rows), 256):
+        own = slice(i, i + 256)
+        beaten[own] = np.count_nonzero((n >= n[own, None]) & (lang_n <= lang_n[own, None]) & (order < order[own, None]), axis=1)
     return rows[beaten < k]
 
 
@@ -140,7 +141,7 @@ def source_divergence(documents: DataFrame, text: str = "text", lang: str = "lan
     terms = kept.join(groups, ["lang", "source"])
 
     blocks = (groups.agg(F.max("s")).first()[0] or 0) // BLOCK + 1
-    shares = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) * 2 // (blocks * (blocks + 1)))
+    shares = kept.count() // SHARE_ROWS + 1
 
     def in_blocks(df: DataFrame) -> DataFrame:
         both = df.withColumns({"own": F.floor(F.col("s") / BLOCK), "other": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))})

@@ -48,7 +48,7 @@ def made_up(seed, n, sources):
         yield " ".join(own[int(len(own) * draw.random() ** 2)] for _ in range(draw.randrange(30))), draw.choice(["en", "en", "de", None]), source
 
 
-@pytest.mark.parametrize(("block", "chunk", "k"), [(64, 2048, 200), (2, 16, 5)])
+@pytest.mark.parametrize(("block", "chunk", "k"), [(64, 4096, 200), (2, 16, 5)])
 def test_equals_the_plain_version(spark, monkeypatch, block, chunk, k):
     monkeypatch.setattr(divergence, "BLOCK", block)
     monkeypatch.setattr(divergence, "CHUNK", chunk)
