@@ -38,11 +38,13 @@ def clean_text(c: Column | str) -> Column:
 def whole_json(text: Column | str) -> Column:
     """The JSON value that makes up the whole text as a VARIANT, else NULL.
 
-    The parser stops after one value; within an array, anything that follows
-    it is an error or a second element."""
-    array = F.call_function("try_parse_json", F.concat(F.lit("["), as_col(text), F.lit("]")))
-    item = lambda i: F.call_function("try_variant_get", array, F.lit(f"$[{i}]"), F.lit("variant"))
-    return F.when(item(1).isNull(), item(0))
+    The parser stops after one value.  So the text is parsed as the only item of an array and
+    as the only value of an object: whatever follows the value breaks one of the two, also a
+    closing bracket."""
+    text = as_col(text)
+    array = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.call_function("try_parse_json", F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(in_object.isNotNull(), F.call_function("try_variant_get", array, F.lit("$[0]"), F.lit("variant")))
 
 
 def strict_long(c: Column | str) -> Column:

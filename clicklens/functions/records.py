@@ -17,7 +17,7 @@ from clicklens.functions.cleaning import as_col
 
 def record_field(record: Column | str, key: str, delimiter: str = "|") -> Column:
     """The value of `key` in a packed record, or NULL."""
-    pattern = "^" + re.escape(key) + "=([^=]+)=*$"
+    pattern = "^" + re.escape(key) + r"=([^=]+)=*\z"
     pieces = F.split(as_col(record), re.escape(delimiter), -1)
     matching = F.filter(pieces, lambda p: p.rlike(pattern))
     first = F.get(matching, 0)

@@ -185,8 +185,8 @@ SELECT CAST({task_id} AS BIGINT) AS task_id, count(a.the_date) AS n_actions, cou
   count(DISTINCT a.session_id) + CASE WHEN count(a.the_date) > count(a.session_id) THEN 1 ELSE 0 END AS n_sessions
 FROM p LEFT JOIN visit_actions a ON a.the_date BETWEEN p.sd AND p.ed"""
 
-SESSION_SUMMARY_SQL = _RANGE + f""",
-r AS (SELECT a.* FROM visit_actions a CROSS JOIN p WHERE a.the_date BETWEEN p.sd AND p.ed AND a.session_id IS NOT NULL)
+# The summary of every session among the rows r.
+SUMMARIES_SQL = f"""
 SELECT session_id, min(user_id) AS user_id,
   min({q.ts('action_time')}) AS start_time, max({q.ts('action_time')}) AS end_time,
   {q.hour(f"min({q.ts('action_time')})")} AS start_hour,
@@ -196,6 +196,10 @@ SELECT session_id, min(user_id) AS user_id,
   list_sort(list_distinct(list(CASE WHEN click_product_id IS NOT NULL THEN click_category_id END))) AS clicked_categories
 FROM r GROUP BY session_id"""
 
+SESSION_SUMMARY_SQL = _RANGE + """,
+r AS (SELECT a.* FROM visit_actions a CROSS JOIN p WHERE a.the_date BETWEEN p.sd AND p.ed AND a.session_id IS NOT NULL)
+""" + SUMMARIES_SQL
+
 SESSION_USER_ENRICH_SQL = _RANGE + f""",
 r AS (SELECT a.* FROM visit_actions a CROSS JOIN p WHERE a.the_date BETWEEN p.sd AND p.ed AND a.session_id IS NOT NULL),
 s AS (

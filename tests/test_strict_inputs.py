@@ -16,7 +16,8 @@ def test_line_break_after_a_value_is_no_value(spark):
     assert tuple(df.select(strict_long("n"), strict_date("d"), strict_time("t")).first()) == (None, None, None)
 
 
-@pytest.mark.parametrize("text, known", [('{"a": 1}', True), ('{"a": 1} trailing', False), ('{"a": 1}, {}', False), ("", False)])
+@pytest.mark.parametrize("text, known", [('{"a": 1}', True), ('{"a": 1} trailing', False), ('{"a": 1}, {}', False), ("", False),
+                                         ('{"a": 1}]', False), ('{"a": 1}] junk', False), ('{"a": 1}}', False), ('1, "b": 2', False), ("[1]", True)])
 def test_json_must_fill_the_text(spark, text, known):
     df = spark.createDataFrame([(text,)], "j string")
     assert df.select(whole_json("j").isNotNull()).first()[0] is known
