@@ -18,7 +18,6 @@ from clicklens.workspace import unique_name
 
 SPACE = b" \t\n\v\f\r"
 SHARD_KEYS = 250_000
-LAST = 2**63 - 1
 
 
 def line_key(line: bytes) -> int:
@@ -82,7 +81,7 @@ def counts_of(shard: pd.Series, keys: np.ndarray) -> np.ndarray:
     return np.where((numbers >= 0) & known, np.frombuffer(shard["counts"], np.uint32)[numbers], 0)
 
 
-def remove_common_lines(documents: DataFrame, min_documents: int = 10, text: str = "text", keep_first: str | None = None) -> DataFrame:
+def remove_common_lines(documents: DataFrame, min_documents: int = 10, text: str = "text", most_dropped: float = 1.0) -> DataFrame:
     """Drop every line whose key occurs in at least `min_documents` rows of `documents`.
 
     Keys ignore outer white space and ASCII case; blank lines always stay.  Distinct keys are
@@ -92,8 +91,9 @@ def remove_common_lines(documents: DataFrame, min_documents: int = 10, text: str
     so a line that a third of all documents share costs one question a block.
     Two different lines are taken for one only if their 64-bit hashes agree.
 
-    `keep_first` names a column of whole numbers: each common line then stays in one row, that
-    with the smallest number (nulls last), so no content is lost altogether.
+    A text that would lose more than the share `most_dropped` of its bytes stays whole: it is a
+    copy of other documents rather than a text with a few common lines, and what would be
+    left of it is a fragment.  By default, common lines go everywhere.
 
     Returns all rows and columns with the remaining text, n_lines (before) and n_dropped.
     A null text counts as one empty line and becomes empty; equal rows count one by one.
@@ -106,16 +106,14 @@ def remove_common_lines(documents: DataFrame, min_documents: int = 10, text: str
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(b, key, nth) for b, t, nth in zip(*(c.to_pylist() for c in batch.columns))
+            found = [(b, key) for b, t in zip(*(c.to_pylist() for c in batch.columns))
                      for key in set(map(line_key, (t or "").encode("utf-8", "replace").split(b"\n"))) if key]
-            pairs = pd.DataFrame(found, columns=["b", "h", "first"]).astype({"b": "int64", "h": "uint64", "first": "int64"})
-            pairs = pairs.groupby(["b", "h"]).agg(n=("first", "size"), first=("first", "min")).reset_index()
+            pairs = pd.DataFrame(found, columns=["b", "h"]).astype({"b": "int64", "h": "uint64"}).value_counts(sort=False).reset_index(name="n")
             yield pa.RecordBatch.from_arrays([pa.array(pairs["b"], pa.int64()), pa.array(pairs["h"].to_numpy().view(np.int64)),
-                                              pa.array(pairs["n"], pa.int64()), pa.array(pairs["first"], pa.int64())], ["b", "h", "n", "first"])
+                                              pa.array(pairs["n"], pa.int64())], ["b", "h", "n"])
 
-    order = F.coalesce(F.col(keep_first).cast("long"), F.lit(LAST)) if keep_first else F.lit(LAST)
-    found = dealt.select(block, text, order.alias("first")).mapInArrow(keys, "b long, h long, n long, first long")
-    asked = stored(found.groupBy("b", "h").agg(F.sum("n").alias("n"), F.min("first").alias("first")), "line-keys")
+    found = dealt.select(block, text).mapInArrow(keys, "b long, h long, n long")
+    asked = stored(found.groupBy("b", "h").agg(F.sum("n").alias("n")), "line-keys")
     shards = asked.count() // SHARD_KEYS + 1
     asked = asked.withColumn("shard", F.pmod(F.xxhash64("h"), F.lit(shards)))
     counts = asked.groupBy("shard", "h").agg(F.sum("n").alias("n"))
@@ -124,25 +122,18 @@ def remove_common_lines(documents: DataFrame, min_documents: int = 10, text: str
 
     def common(probes: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         often = counts_of(shard.iloc[0], probes["h"].to_numpy().view(np.uint64)) >= min_documents
-        found = probes.loc[often, ["b", "h", "first"]].sort_values(["first", "b"])
-        return found.assign(stays=~found.duplicated("h") & (keep_first is not None))
+        return probes.loc[often, ["b", "h"]]
 
-    frequent = asked.select("shard", "b", "h", "first").groupBy("shard").cogroup(index.groupBy("shard")).applyInPandas(
-        common, "b long, h long, first long, stays boolean")
+    frequent = asked.select("shard", "b", "h").groupBy("shard").cogroup(index.groupBy("shard")).applyInPandas(common, "b long, h long")
 
     def rewrite(rows: pa.Table, dropped: pa.Table) -> pa.Table:
         gone = set(dropped.column("h").to_numpy().view(np.uint64).tolist())
-        staying = dropped.filter(dropped.column("stays"))
-        first = dict(zip(staying.column("h").to_numpy().view(np.uint64).tolist(), staying.column("first").to_pylist()))
-        numbers = rows.column(keep_first).to_pylist() if first else [None] * len(rows)
         texts, before, removed = [], [], []
-        for t, number in zip(rows.column(text).to_pylist(), numbers):
+        for t in rows.column(text).to_pylist():
             lines = (t or "").encode("utf-8", "replace").split(b"\n")
-            number = LAST if number is None else number
-            own = {key for key in map(line_key, lines) if first.get(key) == number} if first else set()
-            kept = [line for line in lines if (key := line_key(line)) not in gone or key in own] if gone else lines
-            for key in own:
-                del first[key]
+            kept = [line for line in lines if line_key(line) not in gone] if gone else lines
+            if sum(map(len, kept)) < (1 - most_dropped) * sum(map(len, lines)):
+                kept = lines
             texts.append(b"\n".join(kept).decode())
             before.append(len(lines))
             removed.append(len(lines) - len(kept))

@@ -26,11 +26,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep lines that ten documents share in the first of them only, and drop documents of which nothing is left.
+    """Drop lines that ten documents share, and documents without any word.
 
-    The first of many copies so stays whole, for the next stage to keep.
+    Where such lines make up more than half of a text, it is one of many copies.  It stays
+    whole, so that the next stage sees all copies and keeps one of them.
     """
-    rows = remove_common_lines(docs, keep_first="doc_id").where(F.trim("text") != "")
+    rows = remove_common_lines(docs, most_dropped=0.5).where(F.col("text").rlike(r"[\p{L}\p{N}]"))
     return rows.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

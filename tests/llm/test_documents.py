@@ -1,12 +1,10 @@
 """Operators on documents, against brute force over small rows that the tests make up."""
 
-import hashlib
 import random
 import re
 from collections import Counter
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -40,14 +38,16 @@ def test_common_lines_go_everywhere(spark):
 
 
 def test_one_of_many_copies_stays_whole(spark):
-    copy = "first line\nsecond line\nfirst line"
-    rows = [(i, copy) for i in (*range(20, 5, -1), 6, None)] + [(1, "own\nSECOND line"), (None, "lost\nid")] + [(None, "lost\nid")] * 11
-    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    got = [(r.doc_id, r.text) for r in line_dedup.remove_common_lines(df, 10, keep_first="doc_id").collect() if r.text]
-    assert sorted(got, key=str) == [(1, "own\nSECOND line"), (6, "first line\nfirst line"), (None, "lost\nid")]
-    docs = spark.createDataFrame([(i, copy, len(copy)) for i in range(30)], "doc_id long, text string, n_chars long")
+    """Exact copies with blank lines inside, and copies that differ in one line."""
+    copy = "First line of a text that many share.\n\nIts second line, " + " ".join(words(1, 40)) + "\n\nfirst line"
+    near = " ".join(words(2, 60)) + "\n" + " ".join(words(3, 60)) + "\nown "
+    own = " ".join(words(4, 50))
+    texts = [copy] * 20 + [near + str(i) for i in range(20)] + [own + "\nfirst line", None, "", " \n\n", "...\n-"]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long").repartition(5)
+    whole = {r.text for r in line_dedup.remove_common_lines(docs, 10, most_dropped=0.5).collect()}
+    assert {copy, near + "7", own} <= whole
     left = corpus_pipeline.without_near_duplicates(spark, corpus_pipeline.without_common_lines(spark, docs, ""), "")
-    assert [tuple(r) for r in left.collect()] == [(0, copy, len(copy))]
+    assert sorted(map(tuple, left.collect())) == [(0, copy, len(copy)), (20, near + "0", len(near) + 1), (40, own, len(own))]
 
 
 def test_line_index_is_minimal_and_perfect():
@@ -161,3 +161,18 @@ def test_components(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 200), (200, 150), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {i: 1 for i in range(1, 41)} | {100: 100, 200: 100, 150: 100}
+
+
+def test_all_stages_together(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    docs = before = spark.read.parquet(f"{data_dir}/documents.parquet")
+    items = [r.text.lower() for r in spark.read.parquet(f"{data_dir}/benchmark.parquet").collect() if r.text]
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, data_dir).collect(), before.schema)
+        assert 0 < docs.count() <= before.count(), name
+        before = docs
+    texts = [r.text for r in docs.collect()]
+    assert len(set(texts)) == len(texts) and all(re.search(r"\w", t) for t in texts)
+    assert not any(item in t.lower() for item in items for t in texts)
+    packed = corpus_pipeline.training_sequences(spark, docs, data_dir)
+    assert packed.count() > 0 and corpus_pipeline.run(spark, data_dir).columns == packed.columns
