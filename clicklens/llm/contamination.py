@@ -14,14 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from clicklens.llm.storage import stored
+
 WORD = re.compile(r"\w+")
 BLOCK_CHARACTERS = 4_000_000
 HITS = "array<struct<item_id: long, start: int, end: int, distance: int>>"
 
 
 def plain(text: str | None) -> str:
-    """The words of a text in lower case, one space apart."""
-    return " ".join(WORD.findall(text or "")).lower()
+    """The words of a text in lower case, each between two spaces; empty without words.
+
+    The outer spaces make an item match whole words only, unless its edits allow more.
+    """
+    words = WORD.findall(text or "")
+    return f" {' '.join(words)} ".lower() if words else ""
 
 
 def nearest(pattern: str, text: str) -> tuple[int, int]:
@@ -53,7 +59,7 @@ class ItemSearch:
         self.items, pieces = [], defaultdict(list)
         for item_id, text in items:
             pattern = plain(text)
-            budget = int(len(pattern) * error_rate)
+            budget = int((len(pattern) - 2) * error_rate)
             if pattern:
                 cuts = [len(pattern) * k // (budget + 1) for k in range(budget + 2)]
                 for a, b in zip(cuts, cuts[1:]):
@@ -87,9 +93,9 @@ class ItemSearch:
         if not found:
             return []
         words = list(WORD.finditer(text))
-        spans, firsts = [m.span() for m in words], [0, *accumulate(len(m[0].lower()) + 1 for m in words)]
+        spans, firsts = [m.span() for m in words], [*accumulate((len(m[0].lower()) + 1 for m in words), initial=1)]
         word = lambda at: min(len(spans) - 1, bisect_right(firsts, at) - 1)
-        return [{"item_id": i, "start": spans[word(a)][0], "end": spans[word(b - 1)][1], "distance": d} for i, a, b, d in found]
+        return [{"item_id": i, "start": spans[word(a + (own[a] == " "))][0], "end": spans[word(b - 1)][1], "distance": d} for i, a, b, d in found]
 
 
 def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.06, text: str = "text",
@@ -98,8 +104,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0
 
     Texts are compared by their words in lower case.  An item of n characters may differ by
     error_rate * n edits: of one more piece than that, at least one occurs unchanged, and only
-    texts around such a piece are verified.  The benchmark is read in blocks of bounded size,
-    each searched in all documents, so its own size isn't limited.  Null and empty items
+    texts around such a piece are verified.  Items match whole words.  The benchmark is read in
+    blocks of bounded size, one after the other, and the hits of each are stored before the next.  Null and empty items
     match nothing, null and empty texts hold nothing, and equal items are reported each.
     An existing column named `hits` is replaced.
     """
@@ -115,9 +121,13 @@ def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0
 
         return found(F.col(text))
 
-    by_block = [[(r[0], r[1]) for r in benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
-                 .select("item_id", "text").collect()] for b in range(blocks)]
-    return documents.withColumn(hits, F.concat(*map(search, by_block)))
+    found = documents.withColumn(hits, F.array().cast(HITS))
+    for b in range(blocks):
+        own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).select("item_id", "text")
+        found = found.withColumn(hits, F.concat(hits, search([tuple(r) for r in own.collect()])))
+        if blocks > 1:
+            found = stored(found, "benchmark-hits")
+    return found
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

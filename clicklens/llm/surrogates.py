@@ -17,7 +17,7 @@ PAIRS = (r"(?<![\d.])(?:(?=\+(?:[ .()-]*\d){10,13}(?![ .-]?\d))\+\d{1,3}[ .-]?(?
          r"|(?=0(?:[ .-]?\d){9}(?![ .-]?\d))0\d{1,3}(?:[ .-]\d{2,3}){1,2}"
          r"|(?=[6-9](?:[ .-]?\d){8}(?![ .-]?\d))[6-9]\d{1,2}[ .-]\d{2,3})(?:[ .-]\d{2}){2}(?!\d)")
 KINDS = {
-    "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}][\p{L}\p{N}.-]*\.\p{L}{2,}",
     "secret": r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\w*\s*[=:]\s*[\"']?)[^\s\"']{6,}",
     "key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|\b(?:ghp|gho|xoxb|xoxp|sk)[_-][A-Za-z0-9_-]{16,}|\b[0-9a-f]{32,64}\b",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
@@ -25,18 +25,18 @@ KINDS = {
     "card": r"(?<![\d-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
     "number": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
     "phone": PAIRS + r"|(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{8,14}(?!\d)",
-    "name": rf"\b(?=[{INITIALS}])(?:{TITLES})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"\b(?=[{INITIALS}])(?:{TITLES})\.? (?:\p{{Lu}}\.? ){{0,3}}\p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+)?",
 }
 # Entities begin where a word does, which spares a try at every letter.  Most texts hold none
 # of the signs of one, and the short patterns pass over them quickly.
 ANY = rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(f'(?:{p})' for p in KINDS.values())})"
-WORD = r"(?<![\p{L}\p{N}_])\p{Lu}[\p{L}-]+(?:'\p{L}{2,})*|(?<![\p{L}\p{N}_])\p{Lu}'\p{L}{2,}"
+WORD = r"(?<![\p{L}\p{N}_])\p{Lu}[\p{L}-]+(?:['’]\p{L}{2,})*+|(?<![\p{L}\p{N}_])\p{Lu}['’]\p{L}{2,}"
 SIGNS = r"[@\d=:]", rf"\b(?=[{INITIALS}])(?:{TITLES})\.? \p{{Lu}}"
 LATIN = ("ba be bo da de do fa fe fo ga ka ke ko la le lo ma me mo na ne no pa pe ra re ro sa se so ta te to va ve vo za".split(),
          ("n", "na"))
 CYRILLIC = ("ба ва га да за ка ла ма на па ра са та бо во го до зо ко ло мо но по ро со то".split(),
             ("в", "ва"))
-ROUNDS = 20
+ROUNDS = 60
 
 
 def whole(pattern: str) -> str:
@@ -86,14 +86,19 @@ def with_check_digit(digits: Column) -> Column:
 
 
 def surrogate_name(name: Column, key: str, attempt: Column) -> Column:
-    """Keep the title; build each further word from syllables of its script, ending as its gender does."""
+    """Keep the title; build each further word from syllables of its script, ending as its gender does.
+
+    Initials stay single letters.  After every fourth attempt the words grow by a syllable, so names never run out.
+    """
     woman = name.rlike(rf"(?i)^(?:{FEMALE})\b")
 
     def word(w: Column, i: Column) -> Column:
         def made(script) -> Column:
-            part = lambda n: F.element_at(F.array(*map(F.lit, script[0])), (F.pmod(F.xxhash64(F.lit(key), w, attempt, F.lit(n)), F.lit(len(script[0]))) + 1).cast("int"))
-            return F.initcap(F.concat(part(0), part(1), part(2), part(3), F.when(woman, script[1][1]).otherwise(script[1][0])))
-        return F.when(i == 0, w).when(w.rlike(r"\p{IsCyrillic}"), made(CYRILLIC)).otherwise(made(LATIN))
+            part = lambda n: F.element_at(F.array(*map(F.lit, script[0])), (F.pmod(F.xxhash64(F.lit(key), w, attempt, n if isinstance(n, Column) else F.lit(n)), F.lit(len(script[0]))) + 1).cast("int"))
+            return F.initcap(F.concat(part(0), part(1), part(2), part(3), more(part), F.when(woman, script[1][1]).otherwise(script[1][0])))
+
+        more = lambda part: F.array_join(F.transform(F.slice(F.sequence(F.lit(3), F.floor(attempt / 4) + 3), F.lit(2), F.lit(ROUNDS)), part), "")
+        return F.when(i == 0, w).when(F.length(w) == 1, F.upper(letters(w, F.xxhash64(F.lit(key), w, attempt)))).when(w.rlike(r"\p{IsCyrillic}"), made(CYRILLIC)).otherwise(made(LATIN))
 
     return F.array_join(F.transform(F.split(name, " "), word), " ")
 
@@ -104,7 +109,8 @@ def drawn(kind: Column, known: Column, key: str, attempt: Column) -> Column:
     random = letters(known, seed)
     octets = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1).cast("string"))
     domain = F.regexp_extract(known, r"\.[^.]+$", 0)
-    return (F.when(kind == "email", F.concat(letters(F.regexp_replace(known, r"\.[^.]+$", ""), seed), domain))
+    longer = F.concat(F.repeat(F.lit("a"), F.floor(attempt / 4).cast("int")), F.regexp_replace(known, r"\.[^.]+$", ""))
+    return (F.when(kind == "email", F.concat(letters(longer, seed), domain))
             .when(kind == "card", with_check_digit(F.concat(F.substring(known, 1, 1), F.substring(random, 2, 30))))
             .when(kind == "address", F.array_join(octets, ".")).when(kind == "key", F.concat(F.substring(known, 1, 4), F.substring(random, 5, 99)))
             .when(kind == "name", surrogate_name(known, key, attempt)).otherwise(random))
@@ -118,15 +124,16 @@ def poured(kind: Column, entity: Column, surrogate: Column) -> Column:
     digits = F.array_join(F.transform(marks, lambda c, i: F.when(c.rlike(r"\d") & (after(i) <= F.length(surrogate)), own(i)).otherwise(c)), "")
     lead = F.regexp_replace(entity, r"[^\s\"'=:]+$", "")
     title = F.regexp_extract(entity, r"^\S+", 0)
+    named = F.array_join(F.zip_with(F.split(entity, " "), F.split(surrogate, " "), lambda a, b: F.when(a.rlike(r"^\p{L}\.$"), F.concat(b, F.lit("."))).otherwise(b)), " ")
     return (F.when(kind.isin("card", "phone", "number"), digits).when(kind == "secret", F.concat(lead, surrogate))
-            .when(kind == "name", F.concat(title, F.regexp_replace(surrogate, r"^\S+", ""))).otherwise(surrogate))
+            .when(kind == "name", F.concat(title, F.regexp_replace(named, r"^\S+", ""))).otherwise(surrogate))
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """One surrogate for each (kind, known), unlike all others and unlike every real entity.
 
-    Entities whose surrogate is taken draw again; after 20 rounds those of a form with too few
-    free values keep what they have.
+    Entities whose surrogate is taken draw again, names and addresses from ever longer words.  A form
+    of fixed length with too few free values keeps what it has after 60 rounds.
     """
     drawing = entities.withColumn("attempt", F.lit(0))
     for _ in range(ROUNDS):

@@ -135,6 +135,16 @@ def test_benchmark_items_with_edits(spark):
     assert rows[0].text[rows[0].hits[0].start : rows[0].hits[0].end] == item and rows[0].hits[0].distance == 0
 
 
+def test_benchmark_items_match_whole_words(spark, monkeypatch):
+    df = frame(spark, ["start here", "our eyes.", "Art: yes!", "yes"])
+    benchmark = spark.createDataFrame([(1, "art"), (2, "Yes."), (3, "here")], "item_id long, text string")
+    for size in (contamination.BLOCK_CHARACTERS, 4):  # one block of items, and several
+        monkeypatch.setattr(contamination, "BLOCK_CHARACTERS", size)
+        rows = contamination.find_items(df, benchmark).where(F.size("hits") > 0).collect()
+        assert {r.doc_id: sorted((h.item_id, r.text[h.start : h.end]) for h in r.hits) for r in rows} == {
+            0: [(3, "here")], 2: [(1, "Art"), (2, "yes")], 3: [(2, "yes")]}
+
+
 def test_packing_is_an_exact_round_trip(spark):
     texts = ["ß" * n for n in (1, 40, 63, 64, 65, 500)] + ["a" * 10] * 30
     df = frame(spark, texts)

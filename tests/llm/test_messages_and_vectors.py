@@ -41,6 +41,22 @@ def test_phones_in_pairs_and_later_mentions_of_names(spark):
     assert "Schmidt" != two and got[1].n_replaced == 4 and got[2].text == texts[2]
 
 
+def test_initials_apostrophes_and_very_long_texts(spark):
+    # All names and addresses here are invented; the long texts are built to strain the patterns.
+    texts = ["Ask Mr J. Smith or Mr. O’Brien today.", "a@" + "b." * 30000 + "b", "Mr Ab" + "'bb" * 30000, "b." * 30000 + "c@d.org"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_entities(df, "key").collect()}
+    assert re.fullmatch(r"Ask Mr [A-Z]\. [A-Z][a-z]+ or Mr\. [A-Z][a-z]+ today\.", got[0]) and "Smith" not in got[0] and "Brien" not in got[0]
+    assert got[1] == texts[1] and "c@d" not in got[3]
+
+
+def test_short_names_never_collide(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "LATIN", (["ba", "bo"], ("n", "na")))
+    names = spark.createDataFrame([("name", f"mr a{chr(97 + i % 26)}{chr(97 + i // 26)}") for i in range(60)], "kind string, known string")
+    drawn = [r.surrogate for r in surrogates.distinct_surrogates(names, "key").collect()]
+    assert len(set(drawn)) == 60
+
+
 def test_different_messages_may_share_an_id(spark):
     # An invented conversation with a repeated number.
     rows = [("t", 1, 1, "user", None), ("t", 1, 1, "user", "Where is it?"), ("t", 1, 1, "user", "Where is it?"), ("t", 1, 1, "user", "Hello"),
