@@ -67,7 +67,7 @@ def letters(text: Column, seed: Column) -> Column:
     """Exchange every digit for a digit, and every letter for one of its case and script."""
     hexadecimal = text.rlike("^[0-9a-f]{12,}$")
 
-    def other(c: Column, i: Column) -> Column:
+    def other(c: Column, i: Column, seed: Column) -> Column:
         draw = F.xxhash64(seed, i)
         one = lambda first, n: F.char(F.ascii(F.lit(first)) + F.pmod(draw, F.lit(n)))
         wide = lambda alphabet: F.substring(F.lit(alphabet), F.pmod(draw, F.lit(len(alphabet))).cast("int") + 1, F.lit(1))
@@ -76,7 +76,8 @@ def letters(text: Column, seed: Column) -> Column:
                 .when(c.rlike(r"\p{IsGreek}"), wide("".join(chr(x) for x in range(0x3B1, 0x3CA) if x != 0x3C2)))
                 .when(c.rlike(r"\p{L}"), one("a", 26)).otherwise(c))
 
-    return F.array_join(F.transform(F.split(text, ""), other), "")
+    # The array of one hashes the seed once, not for every letter.
+    return F.get(F.transform(F.array(seed), lambda s: F.array_join(F.transform(F.split(text, ""), lambda c, i: other(c, i, s)), "")), F.lit(0))
 
 
 def with_check_digit(digits: Column) -> Column:
