@@ -1,4 +1,4 @@
-"""Jobs over whole sessions and whole users: timelines, stored session tables, and periods."""
+"""Jobs over all days: the clean action table, session timelines, stored session tables, and periods."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.cleaning import strict_time
+from clicklens.operators import actions as act
 from clicklens.operators import timelines, uniques
 from clicklens.operators.sessions import keyed_rows, session_summary
 from clicklens.plans import etl
@@ -17,6 +18,31 @@ from clicklens.sources.tables import read_table
 from clicklens.workspace import new_run_dir, unique_name
 
 
+def clean_action_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the usable actions, typed and each once, filed by their own day; returns that table.
+
+    Rows that can't be analysed are written beside it, unchanged and with the reason.
+    """
+    actions, path = read_table(spark, data_dir, "visit_actions"), out_path or new_run_dir(spark, "clean-actions")
+    actions.withColumn("reason", act.unusable()).where("reason IS NOT NULL").write.parquet(f"{path}/quarantine")
+    clean = act.clean_actions(actions)
+    clean.hint("rebalance", "action_day").write.partitionBy("action_day").parquet(f"{path}/actions")
+    return spark.read.schema(clean.schema).parquet(f"{path}/actions").select(clean.columns)
+
+
+_LISTS = ", ".join(f"CASE WHEN len({q.int_items(c)}) > 0 THEN {q.int_items(c)} END AS {c}" for c in act.LIST_COLUMNS)
+CLEAN_ACTION_TABLE_SQL = f"""
+WITH a AS (SELECT *, {q.ts('action_time')} AS t FROM visit_actions),
+c AS (SELECT CAST(t AS DATE) AS action_day, t AS action_ts, user_id, session_id, page_id,
+  CASE WHEN {q.clean('search_keyword')} IS NOT NULL THEN 'search' WHEN click_product_id IS NOT NULL THEN 'click'
+       WHEN {q.clean('order_category_ids')} IS NOT NULL OR {q.clean('order_product_ids')} IS NOT NULL THEN 'order'
+       WHEN {q.clean('pay_category_ids')} IS NOT NULL OR {q.clean('pay_product_ids')} IS NOT NULL THEN 'pay' ELSE 'other' END AS action_type,
+  {q.clean('search_keyword')} AS search_keyword, CASE WHEN click_product_id IS NOT NULL THEN click_category_id END AS click_category_id,
+  click_product_id, {_LISTS}, city_id, the_date
+  FROM a WHERE {q.clean('session_id')} IS NOT NULL AND t IS NOT NULL)
+SELECT * EXCLUDE (the_date), min(the_date) AS load_day, count(*) AS copies FROM c GROUP BY ALL"""
+
+
 def session_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's actions in order, in pieces of at most 1000."""
     return timelines.session_timelines(read_table(spark, data_dir, "visit_actions"))

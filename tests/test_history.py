@@ -30,6 +30,7 @@ def frame(spark, rows):
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize(("job", "sql"), [
     (history.bucketed_session_summary, asql.SESSION_SUMMARY_SQL), (history.bucketed_audience_actions, asql.AUDIENCE_ACTIONS_SQL),
+    (history.clean_action_table, history.CLEAN_ACTION_TABLE_SQL),
     (history.session_profiles_at_start, history.SESSION_PROFILES_AT_START_SQL)])
 def test_jobs_equal_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
@@ -45,6 +46,13 @@ def test_timelines_hold_every_action_in_order(spark, data_root, folder):
     assert compare(steps, data_dir, history.TIMELINE_STEPS_SQL) is None
 
 
+def test_clean_and_quarantined_rows_add_up(spark, data_root, scratch):
+    clean = history.clean_action_table(spark, f"{data_root}/odd", f"{scratch}/clean")
+    kept, quarantined = clean.agg(F.sum("copies")).first()[0], spark.read.parquet(f"{scratch}/clean/quarantine")
+    assert kept + quarantined.count() == spark.read.parquet(f"{data_root}/odd/visit_actions.parquet").count()
+    assert {r.reason for r in quarantined.select("reason").distinct().collect()} == {"no_session", "no_time"}
+
+
 def test_a_long_session_is_cut_into_bounded_pieces(spark):
     day = dt.date(2026, 4, 1)
     busy = [action(day, "busy", f"{i // 3600:02d}:{i // 60 % 60:02d}:{i % 60:02d}", page=i % 7) for i in range(0, 5000, 2)]
