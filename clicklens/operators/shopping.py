@@ -1,12 +1,13 @@
 """Shopping behaviour over the whole fact table: unpaid orders, products bought
-together, searches that lead to purchases, and category preferences."""
+together, recommendations, searches and clicks that lead to purchases, and
+category preferences."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions.cleaning import hour_key, strict_time
+from clicklens.functions.cleaning import hour_key, seconds_between, strict_time
 from clicklens.functions.idlists import integer_items
 from clicklens.operators.actions import role_items
 from clicklens.operators.rankings import keyword_form
@@ -31,19 +32,24 @@ def unpaid_orders(actions: DataFrame, products: DataFrame) -> DataFrame:
         "last_order_day")
 
 
-def bought_together(actions: DataFrame) -> DataFrame:
-    """Pairs of products paid for in one session, with their lift over chance.
+def pair_counts(bought: DataFrame, buyer: str) -> DataFrame:
+    """How many buyers have both products of each pair, from distinct (buyer, product) rows.
 
-    The first product of a pair is dealt over salts within its session, so a
-    session that buys very many products is paired up by several tasks."""
-    bought = actions.where(F.col("session_id").isNotNull()).select(
-        "session_id", F.explode(integer_items("pay_product_ids")).alias("product")).distinct()
-    first = bought.select("session_id", F.col("product").alias("product_a"),
+    The first product of a pair is dealt over salts within its buyer, so a
+    buyer of very many products is paired up by several tasks."""
+    first = bought.select(buyer, F.col("product").alias("product_a"),
                           F.pmod(F.xxhash64("product"), F.lit(SALTS)).cast("int").alias("salt"))
-    second = bought.select("session_id", F.col("product").alias("product_b"),
+    second = bought.select(buyer, F.col("product").alias("product_b"),
                            F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    pairs = (first.join(second, on=["session_id", "salt"]).where("product_a < product_b")
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions")))
+    return (first.join(second, on=[buyer, "salt"]).where("product_a < product_b")
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("both")))
+
+
+def bought_together(actions: DataFrame) -> DataFrame:
+    """Pairs of products paid for in one session, with their lift over chance."""
+    bought = actions.where(F.col("session_id").isNotNull()).select(
+        "session_id", F.explode(integer_items("pay_product_ids")).alias("product")).distinct()
+    pairs = pair_counts(bought, "session_id").withColumnRenamed("both", "sessions")
     buyers = bought.groupBy("product").agg(F.count(F.lit(1)).cast("double").alias("n"))
     every = bought.agg(F.count_distinct("session_id").alias("every"))
     return (
@@ -55,6 +61,54 @@ def bought_together(actions: DataFrame) -> DataFrame:
     )
 
 
+def recommendations(actions: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """Up to k products for each buyer that buyers of the same products also paid for.
+
+    Two products are as similar as the cosine of their sets of buyers.  A product's score is the
+    sum of its similarities to all that the user bought, added up as decimals so that the order
+    of rows can't change it.  Equal scores are ranked by product_id.
+    """
+    bought = actions.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.explode(integer_items("pay_product_ids")).alias("product")).distinct()
+    buyers = bought.groupBy("product").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    similar = (
+        pair_counts(bought, "user_id")
+        .join(buyers.select(F.col("product").alias("product_a"), F.col("n").alias("a")), on="product_a")
+        .join(buyers.select(F.col("product").alias("product_b"), F.col("n").alias("b")), on="product_b")
+        .withColumn("similarity", (F.col("both") / F.sqrt(F.col("a") * F.col("b"))).cast("decimal(28,18)"))
+    )
+    both_ways = similar.select(F.inline(F.array(
+        F.struct(F.col("product_a").alias("product"), F.col("product_b").alias("product_id"), "similarity"),
+        F.struct(F.col("product_b").alias("product"), F.col("product_a").alias("product_id"), "similarity"))))
+    scores = bought.join(both_ways, on="product").groupBy("user_id", "product_id").agg(
+        F.round(F.sum("similarity"), 6).cast("double").alias("score")).where("score > 0")
+    fresh = scores.join(bought.withColumnRenamed("product", "product_id"), on=["user_id", "product_id"], how="left_anti")
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    return (fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .join(products.select("product_id", "product_name"), on="product_id", how="left")
+            .select("user_id", "rank", "product_id", "product_name", "score"))
+
+
+def payment_windows(actions: DataFrame, days: tuple[int, ...] = (1, 3, 7)) -> DataFrame:
+    """Per day, the products that users clicked for the first time, and how many they paid for soon after.
+
+    A click and its payment may lie in different sessions.  `paid_n` counts payments at most
+    n times 24 hours after the first click; it is NULL for days whose n following days aren't in the data.
+    """
+    rows = actions.withColumn("ts", strict_time("action_time")).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    clicked = rows.where(F.col("click_product_id").isNotNull()).groupBy(
+        "user_id", F.col("click_product_id").alias("product")).agg(F.min("ts").alias("begin"))
+    paid = rows.select("user_id", F.explode(integer_items("pay_product_ids")).alias("product"), "ts").distinct()
+    interests = clicked.join(paid, on=["user_id", "product"], how="left").groupBy("user_id", "product", "begin").agg(
+        F.min(F.when(F.col("ts") >= F.col("begin"), F.col("ts"))).alias("paid"))
+    waited = seconds_between("begin", "paid")
+    daily = interests.groupBy(F.to_date("begin").alias("day")).agg(
+        F.count(F.lit(1)).alias("interests"), *[F.count_if(waited <= n * 86400).alias(f"paid_{n}") for n in days])
+    last = rows.agg(F.to_date(F.max("ts")).alias("last"))
+    return daily.join(F.broadcast(last)).select("day", "interests", *[
+        F.when(F.date_add("day", n) <= F.col("last"), F.col(f"paid_{n}")).alias(f"paid_{n}") for n in days])
+
+
 def keyword_purchases(actions: DataFrame) -> DataFrame:
     """Searches per keyword, and the ordered and paid products credited to it:
     those whose last earlier search in the session was for it.

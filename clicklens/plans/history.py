@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.cleaning import strict_time
 from clicklens.operators import actions as act
-from clicklens.operators import timelines, uniques
+from clicklens.operators import sequences, timelines, uniques
 from clicklens.operators.sessions import keyed_rows, session_summary
 from clicklens.plans import etl
 from clicklens.plans import sqlparts as q
@@ -113,3 +113,8 @@ def period_uniques(spark: SparkSession, data_dir: str, out_path: str | None = No
     path = out_path or new_run_dir(spark, "daily-sketches")
     uniques.daily_sketches(read_table(spark, data_dir, "visit_actions")).write.parquet(path)
     return uniques.period_uniques(spark.read.parquet(path))
+
+
+def frequent_page_sequences(spark: SparkSession, data_dir: str, least_share: float = 0.02) -> DataFrame:
+    """Page sequences of any length that at least 2% of all sessions follow, detours allowed."""
+    return sequences.frequent_sequences(read_table(spark, data_dir, "visit_actions"), least_share)

@@ -46,6 +46,41 @@ SELECT product_a, product_b, sessions,
 FROM x JOIN c ca ON ca.p = product_a JOIN c cb ON cb.p = product_b"""
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten further products for each buyer, from what buyers of the same products paid for."""
+    return shopping.recommendations(read_table(spark, data_dir, "visit_actions"), read_table(spark, data_dir, "product_catalog"))
+
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT user_id, unnest({q.int_items('pay_product_ids')}) AS p FROM visit_actions WHERE user_id IS NOT NULL
+), n AS (SELECT p, count(*) AS n FROM b GROUP BY 1),
+s AS (
+  SELECT l.p AS p, r.p AS other, CAST(count(*) / sqrt(any_value(nl.n) * any_value(nr.n)) AS DECIMAL(28, 18)) AS s
+  FROM b l JOIN b r ON l.user_id = r.user_id AND l.p <> r.p JOIN n nl ON nl.p = l.p JOIN n nr ON nr.p = r.p GROUP BY 1, 2
+), c AS (
+  SELECT user_id, other AS product_id, CAST(round(sum(s), 6) AS DOUBLE) AS score FROM b JOIN s USING (p)
+  WHERE (user_id, other) NOT IN (SELECT (user_id, p) FROM b) GROUP BY 1, 2
+), k AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS INTEGER) AS rank FROM c WHERE score > 0)
+SELECT user_id, rank, product_id, product_name, score FROM k LEFT JOIN product_catalog USING (product_id) WHERE rank <= 10"""
+
+
+def click_to_payment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the products first clicked on each day are paid for within 1, 3 and 7 days."""
+    return shopping.payment_windows(read_table(spark, data_dir, "visit_actions"))
+
+
+CLICK_TO_PAYMENT_WINDOWS_SQL = f"""
+WITH a AS (SELECT *, {q.ts('action_time')} AS t FROM visit_actions WHERE user_id IS NOT NULL AND {q.ts('action_time')} IS NOT NULL),
+c AS (SELECT user_id, click_product_id AS p, min(t) AS b FROM a WHERE click_product_id IS NOT NULL GROUP BY 1, 2),
+x AS (SELECT user_id, unnest({q.int_items('pay_product_ids')}) AS p, t FROM a),
+i AS (SELECT user_id, p, b, (SELECT min(t) FROM x WHERE x.user_id = c.user_id AND x.p = c.p AND x.t >= c.b) AS paid FROM c)
+SELECT CAST(b AS DATE) AS day, count(*) AS interests, {', '.join(
+    f"CASE WHEN CAST(b AS DATE) + {n} <= (SELECT CAST(max(t) AS DATE) FROM a) "
+    f"THEN count(*) FILTER (WHERE paid <= b + INTERVAL {24 * n} HOUR) END AS paid_{n}" for n in (1, 3, 7))}
+FROM i GROUP BY 1"""
+
+
 def keyword_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered and paid products per keyword that was searched last before them."""
     return shopping.keyword_purchases(read_table(spark, data_dir, "visit_actions"))

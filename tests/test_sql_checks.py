@@ -76,6 +76,8 @@ TABLE_JOBS = [
     ("register_views", catalog.register_views, catalog.REGISTER_VIEWS_SQL),
     ("unpaid_orders", shopping.unpaid_orders, shopping.UNPAID_ORDERS_SQL),
     ("products_bought_together", shopping.products_bought_together, shopping.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("product_recommendations", shopping.product_recommendations, shopping.PRODUCT_RECOMMENDATIONS_SQL),
+    ("click_to_payment_windows", shopping.click_to_payment_windows, shopping.CLICK_TO_PAYMENT_WINDOWS_SQL),
     ("keyword_purchase_attribution", shopping.keyword_purchase_attribution, shopping.KEYWORD_PURCHASE_ATTRIBUTION_SQL),
     ("group_category_preferences", shopping.group_category_preferences, shopping.GROUP_CATEGORY_PREFERENCES_SQL),
     ("load_reconciliation", etl.load_reconciliation, etl.LOAD_RECONCILIATION_SQL),
