@@ -10,7 +10,7 @@ from clicklens.workspace import new_run_dir
 
 # A place in a session is one number: the run of equal rows, then the row within it.
 RUN_BITS = 24
-BLOCK_BITS = RUN_BITS + 8
+BLOCK_BITS = RUN_BITS + 5
 
 
 def page_runs(views: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def page_runs(views: DataFrame) -> DataFrame:
 
 
 def next_pages(runs: DataFrame) -> DataFrame:
-    """What can follow a place: the runs of its block of 256 and, for each page, its first place in later blocks."""
+    """What can follow a place: the runs of its block of 32 and, for each page, its first place in later blocks."""
     runs = runs.withColumn("block", F.shiftright("first", BLOCK_BITS))
     firsts = runs.groupBy("session_id", "page_id", "block").agg(F.min("first").alias("first"))
     earlier = F.coalesce(F.lag("block").over(Window.partitionBy("session_id", "page_id").orderBy("block")), F.lit(0))
@@ -48,7 +48,8 @@ def frequent_sequences(actions: DataFrame, least_share: float) -> DataFrame:
     rows between.  Rows without a session, a page or a valid time don't count.  Every frequent
     sequence is a shorter frequent one and one more page, so sequences grow page by page.  Of each
     session only the earliest place where a sequence can end is kept: whatever follows any
-    other end also follows that one.
+    other end also follows that one.  A page is only tried if it also follows the sequence without
+    its first page often enough.
 
     Returns pages, sessions and share.
     """
@@ -60,25 +61,27 @@ def frequent_sequences(actions: DataFrame, least_share: float) -> DataFrame:
     total = runs.select("session_id").distinct().count()
     enough = F.col("sessions") / F.lit(total) >= least_share
 
-    def frequent(grown: DataFrame, level: int) -> DataFrame:
-        counts = grown.groupBy("pages", "page_id").agg(F.count(F.lit(1)).alias("sessions")).where(enough)
-        kept = grown.join(counts, ["pages", "page_id"]).select(
-            F.array_append("pages", F.col("page_id")).alias("pages"), "session_id", "place")
-        kept.write.parquet(f"{path}/length={level}")
-        return spark.read.schema(kept.schema).parquet(f"{path}/length={level}")
-
-    single = runs.groupBy("session_id", "page_id").agg(F.min("first").alias("place"))
-    found = [frequent(single.withColumn("pages", F.array().cast("array<bigint>")), 1)]
-    known = found[0].select(F.col("pages")[0].alias("page_id")).distinct()
-    next_pages(runs.join(known, "page_id")).write.parquet(f"{path}/next")
-    following = spark.read.parquet(f"{path}/next")
-    while found[-1].head(1):
-        ends = found[-1].withColumn("block", F.shiftright("place", BLOCK_BITS))
-        grown = ends.join(following, ["session_id", "block"]).where("last > place").groupBy("session_id", "pages", "page_id").agg(
-            F.min(F.greatest("first", F.col("place") + 1)).alias("place"))
-        found.append(frequent(grown, len(found) + 1))
-    longer = found[1] if len(found) > 1 else found[0]
-    for level in found[2:]:
-        longer = longer.union(level)
-    return longer.groupBy("pages").agg(F.count(F.lit(1)).alias("sessions")).withColumn(
-        "share", F.col("sessions") / F.lit(total))
+    def save(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{path}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{path}/{name}")
+
+    def frequent(level: int) -> DataFrame:
+        return save(grown.groupBy("pages").agg(F.count(F.lit(1)).alias("sessions")).where(enough), f"frequent-{level}")
+
+    length = F.size("pages")
+    grown = save(runs.groupBy("session_id", "page_id").agg(F.min("first").alias("place")).select(
+        "session_id", F.array("page_id").alias("pages"), "place"), "ends-1")
+    known = frequent(1)
+    following = save(next_pages(runs.join(known.select(F.col("pages")[0].alias("page_id")), "page_id")), "following")
+    longer, level = known.limit(0), 1
+    while known.head(1):
+        level += 1
+        tried = known.groupBy(F.slice("pages", F.lit(1), length - 1).alias("middle")).agg(F.collect_set(F.element_at("pages", -1)).alias("tried"))
+        open_ends = known.withColumn("middle", F.slice("pages", F.lit(2), length - 1)).join(tried, "middle").select("pages", "tried")
+        ends = grown.join(open_ends, "pages").withColumn("block", F.shiftright("place", BLOCK_BITS))
+        grown = save(ends.join(following, ["session_id", "block"]).where("last > place AND array_contains(tried, page_id)")
+                     .groupBy("session_id", "pages", "page_id").agg(F.min(F.greatest("first", F.col("place") + 1)).alias("place"))
+                     .select("session_id", F.array_append("pages", F.col("page_id")).alias("pages"), "place"), f"ends-{level}")
+        known = frequent(level)
+        longer = longer.union(known)
+    return longer.select("pages", "sessions", (F.col("sessions") / F.lit(total)).alias("share"))
