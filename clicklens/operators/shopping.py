@@ -4,6 +4,8 @@ category preferences."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from clicklens.operators.rankings import keyword_form
 from clicklens.operators.sessions import with_users
 
 SALTS = 16
+# What one task of the recommendations takes in: purchases, pairs of products, and scores at a time.
+GROUP_PURCHASES = 250_000
+PART_PAIRS = 2_000_000
+CELLS = 500_000
 
 
 def unpaid_orders(actions: DataFrame, products: DataFrame) -> DataFrame:
@@ -65,28 +71,69 @@ def recommendations(actions: DataFrame, products: DataFrame, k: int = 10) -> Dat
     """Up to k products for each buyer that buyers of the same products also paid for.
 
     Two products are as similar as the cosine of their sets of buyers.  A product's score is the
-    sum of its similarities to all that the user bought, added up as decimals so that the order
-    of rows can't change it.  Equal scores are ranked by product_id.
+    sum of its similarities to all that the user bought, added up as whole numbers so that the
+    order of rows can't change it.  Equal scores are ranked by product_id.
     """
-    bought = actions.where(F.col("user_id").isNotNull()).select(
-        "user_id", F.explode(integer_items("pay_product_ids")).alias("product")).distinct()
+    named = F.col("user_id").isNotNull() & F.col("pay_product_ids").rlike("[0-9]")
+    bought = actions.where(named).select(
+        "user_id", F.explode(integer_items("pay_product_ids")).alias("product")).distinct().checkpoint()
     buyers = bought.groupBy("product").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    similarity = (F.col("both") / F.sqrt(F.col("a") * F.col("b"))).cast("decimal(28,18)")
     similar = (
         pair_counts(bought, "user_id")
         .join(buyers.select(F.col("product").alias("product_a"), F.col("n").alias("a")), on="product_a")
         .join(buyers.select(F.col("product").alias("product_b"), F.col("n").alias("b")), on="product_b")
-        .withColumn("similarity", (F.col("both") / F.sqrt(F.col("a") * F.col("b"))).cast("decimal(28,18)"))
+        .select("product_a", "product_b", (similarity * F.lit(10**18).cast("decimal(19,0)")).cast("bigint").alias("similarity"))
     )
     both_ways = similar.select(F.inline(F.array(
         F.struct(F.col("product_a").alias("product"), F.col("product_b").alias("product_id"), "similarity"),
-        F.struct(F.col("product_b").alias("product"), F.col("product_a").alias("product_id"), "similarity"))))
-    scores = bought.join(both_ways, on="product").groupBy("user_id", "product_id").agg(
-        F.round(F.sum("similarity"), 6).cast("double").alias("score")).where("score > 0")
-    fresh = scores.join(bought.withColumnRenamed("product", "product_id"), on=["user_id", "product_id"], how="left_anti")
-    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    return (fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        F.struct(F.col("product_b").alias("product"), F.col("product_a").alias("product_id"), "similarity")))).checkpoint()
+    # A group of users meets a part of the candidates in one task, so both sides are bounded.
+    groups, parts = bought.count() // GROUP_PURCHASES + 1, both_ways.count() // PART_PAIRS + 1
+    purchases = bought.select("user_id", "product", F.pmod(F.xxhash64("user_id"), F.lit(groups)).alias("group"),
+                              F.expr(f"explode(sequence(0L, {parts - 1}L)) AS part"))
+    candidates = both_ways.select("*", F.pmod(F.xxhash64("product_id"), F.lit(parts)).alias("part"),
+                                  F.expr(f"explode(sequence(0L, {groups - 1}L)) AS group"))
+    best = purchases.groupBy("group", "part").cogroup(candidates.groupBy("group", "part")).applyInPandas(
+        lambda users, pairs: best_candidates(users, pairs, k), "user_id bigint, product_id bigint, millionths bigint")
+    order = Window.partitionBy("user_id").orderBy(F.desc("millionths"), "product_id")
+    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .join(products.select("product_id", "product_name"), on="product_id", how="left")
-            .select("user_id", "rank", "product_id", "product_name", "score"))
+            .select("user_id", "rank", "product_id", "product_name", (F.col("millionths") / 1e6).alias("score")))
+
+
+def best_candidates(purchases: pd.DataFrame, pairs: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k best new products of each user among the candidates in `pairs`, with their scores in millionths.
+
+    Similarities come in units of 10^-18.  They are added up in two halves of nine digits, which
+    float64 holds exactly for up to nine million purchases of one user."""
+    pairs, purchases = pairs.sort_values("product"), purchases.sort_values("user_id")
+    known, products = pairs["product"].to_numpy(), purchases["product"].to_numpy()
+    high, low = np.divmod(pairs["similarity"].to_numpy(), 10**9)
+    candidates, column = np.unique(pairs["product_id"].to_numpy(), return_inverse=True)
+    users, begins = np.unique(purchases["user_id"].to_numpy(), return_index=True)
+    begins, width, found = np.r_[begins, len(products)], len(candidates), []
+    step = max(1, CELLS // max(width, 1))
+    for first in range(0, len(users) if width else 0, step):
+        own = users[first : first + step]
+        bounds = begins[first : first + len(own) + 1]
+        mine, row = products[bounds[0] : bounds[-1]], np.repeat(np.arange(len(own)), np.diff(bounds))
+        start = np.searchsorted(known, mine, "left")
+        n = np.searchsorted(known, mine, "right") - start
+        at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+        cell = np.repeat(row, n) * width + column[at]
+        sums = [np.bincount(cell, half[at], len(own) * width).astype(np.int64) for half in (high, low)]
+        score = ((sums[0] + sums[1] // 10**9 + 500) // 1000).reshape(len(own), width)
+        place = np.minimum(np.searchsorted(candidates, mine), width - 1)
+        has = candidates[place] == mine
+        score[row[has], place[has]] = 0
+        # One number ranks by score, then by the smaller product.
+        ranked = score * width + np.arange(width)[::-1]
+        top = np.partition(ranked, width - k, axis=1)[:, width - k :] if width > k else ranked
+        who, which = np.nonzero(top >= width)
+        score, back = np.divmod(top[who, which], width)
+        found.append(pd.DataFrame({"user_id": own[who], "product_id": candidates[width - 1 - back], "millionths": score}))
+    return pd.concat(found) if found else pd.DataFrame({"user_id": [], "product_id": [], "millionths": []}, dtype="int64")
 
 
 def payment_windows(actions: DataFrame, days: tuple[int, ...] = (1, 3, 7)) -> DataFrame:

@@ -1,5 +1,9 @@
 """Shopping jobs on small made-up sessions, with answers worked out by hand."""
 
+import math
+import random
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 
 from clicklens.operators import shopping
@@ -45,3 +49,25 @@ def test_preferences_compare_a_group_with_everyone(spark):
     got = {(r["value"], r["category_id"]): (r["clicks"], r["share"], r["preference"]) for r in found}
     assert got == {("1990", 5): (2, 1.0, pytest.approx(5 / 3)), ("1980", 5): (1, 0.5, pytest.approx(5 / 6)),
                    ("1980", 6): (1, 0.5, pytest.approx(1.25)), (None, 6): (1, 1.0, pytest.approx(2.5))}
+
+
+def test_recommendations_are_the_same_in_small_parts(spark, monkeypatch):
+    # Made-up purchases: 60 buyers of up to nine of 25 products, with many equal scores.
+    draw = random.Random(3)
+    bought = {u: set(draw.choices(range(25), k=draw.randint(1, 9))) for u in range(60)}
+    rows = [action(D20, u, "s", 1, "2018-09-20 09:00:00", None, None, None, None, None, None, ",".join(map(str, own))) for u, own in bought.items()]
+    buyers = {p: {u for u, own in bought.items() if p in own} for p in range(25)}
+
+    def similarity(a, b):
+        return Decimal(len(buyers[a] & buyers[b]) / math.sqrt(len(buyers[a]) * len(buyers[b]))).quantize(Decimal("1e-18"), ROUND_HALF_UP)
+
+    want = []
+    for u, own in bought.items():
+        scores = {p: sum(similarity(p, q) for q in own).quantize(Decimal("1e-6"), ROUND_HALF_UP) for p in range(25) if p not in own}
+        best = sorted((-s, p) for p, s in scores.items() if s)[:10]
+        want += [(u, rank, p, "lamp" if p == 3 else None, float(-s)) for rank, (s, p) in enumerate(best, 1)]
+    monkeypatch.setattr(shopping, "GROUP_PURCHASES", 100)
+    monkeypatch.setattr(shopping, "PART_PAIRS", 200)
+    monkeypatch.setattr(shopping, "CELLS", 40)
+    products = spark.createDataFrame([(3, "lamp")], "product_id long, product_name string")
+    assert sorted(map(tuple, shopping.recommendations(actions_df(spark, rows), products).collect())) == want
