@@ -7,6 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from clicklens.operators import actions as act
 from clicklens.operators import timelines, uniques
 from clicklens.operators.sessions import session_summary
 from clicklens.plans import audience_sql as asql
@@ -46,6 +47,14 @@ def test_timelines_hold_every_action_in_order(spark, data_root, folder):
     assert compare(steps, data_dir, history.TIMELINE_STEPS_SQL) is None
 
 
+def test_equal_rows_are_dealt_out_before_they_are_counted(spark):
+    rows = frame(spark, [action(dt.date(2026, 4, 1), "s")] * 3)
+    for grouped in (act.repeated_rows(rows),):
+        plan = grouped._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate(") < plan.index("Exchange")
+        assert [r.copies for r in grouped.collect()] == [3]
+
+
 def test_clean_and_quarantined_rows_add_up(spark, data_root, scratch):
     clean = history.clean_action_table(spark, f"{data_root}/odd", f"{scratch}/clean")
     kept, quarantined = clean.agg(F.sum("copies")).first()[0], spark.read.parquet(f"{scratch}/clean/quarantine")
