@@ -49,7 +49,7 @@ def test_timelines_hold_every_action_in_order(spark, data_root, folder):
 
 def test_equal_rows_are_dealt_out_before_they_are_counted(spark):
     rows = frame(spark, [action(dt.date(2026, 4, 1), "s")] * 3)
-    for grouped in (act.repeated_rows(rows),):
+    for grouped in (act.repeated_rows(rows), act.clean_actions(rows)):
         plan = grouped._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate(") < plan.index("Exchange")
         assert [r.copies for r in grouped.collect()] == [3]
