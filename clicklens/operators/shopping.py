@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.cleaning import hour_key, seconds_between, strict_time
 from clicklens.functions.idlists import integer_items
-from clicklens.operators.actions import role_items
+from clicklens.operators.actions import equal_rows_together, role_items
 from clicklens.operators.rankings import keyword_form
 from clicklens.operators.sessions import with_users
 
@@ -25,8 +25,9 @@ CELLS = 500_000
 def unpaid_orders(actions: DataFrame, products: DataFrame) -> DataFrame:
     """Products that a user ordered more often than they paid for.  Rows equal
     in every column are one delivery repeated, and count once."""
-    listed = F.col("order_product_ids").isNotNull() | F.col("pay_product_ids").isNotNull()
-    once = actions.where(F.col("user_id").isNotNull() & listed).distinct()
+    # Only lists with a digit can name a product.
+    listed = F.coalesce(F.concat_ws(",", "order_product_ids", "pay_product_ids").rlike("[0-9]"), F.lit(False))
+    once = equal_rows_together(actions.where(F.col("user_id").isNotNull() & listed), actions.columns).distinct()
     items = once.select("user_id", "the_date", F.inline(role_items("product")))
     counts = items.groupBy("user_id", F.col("id").alias("product_id")).agg(
         F.count_if(F.col("role") == "order").alias("orders"),

@@ -36,6 +36,12 @@ def test_unpaid_orders_ignore_repeated_deliveries(spark):
     assert [tuple(r) for r in got] == [(1, 50, "lamp", 2, 1, 1, D20)]
 
 
+def test_unpaid_orders_deal_out_rows_before_removing_copies(spark):
+    products = spark.createDataFrame([(50, "lamp")], "product_id long, product_name string")
+    plan = shopping.unpaid_orders(actions_df(spark, [action(D20, 1, "s1", 1, "2018-09-20 09:00:00")]), products)
+    assert "REPARTITION_BY_NUM" in plan._jdf.queryExecution().executedPlan().toString()
+
+
 def test_products_bought_together(spark):
     rows = [action(D20, 1, s, 1, "2018-09-20 09:00:00", None, None, None, None, None, None, items)
             for s, items in (("a", "1,2"), ("a", "2"), ("b", "1,2,3"), ("c", "3"), ("d", "3"), (None, "1,3"))]
