@@ -1,7 +1,7 @@
 """A session's actions in order, and its user as known when it began.
 
-Both number or search rows in two levels: first within a short stretch of time, then over
-one summary row for each stretch.  So no task sorts a whole session or a whole user.
+Very long sessions, and users, are numbered or searched in two levels: first within a short stretch
+of time, then over one summary row for each stretch.  So no task sorts one as a whole.
 """
 
 from __future__ import annotations
@@ -14,17 +14,36 @@ from clicklens.operators.profiles import PROFILE_FIELDS, unpack_records
 from clicklens.operators.sessions import keyed_rows
 
 
-def session_timelines(actions: DataFrame, piece_actions: int = 1000) -> DataFrame:
+def session_timelines(actions: DataFrame, piece_actions: int = 1000, busy_actions: int = 100_000) -> DataFrame:
     """Every session's actions in order of time, in pieces of at most `piece_actions`.
 
     Returns session_id, piece (from 1), first_step (from 1 within the session) and actions, an
     array of all other columns with `copies`, the number of equal rows.  Actions of the same
     second follow the order of their columns; those without a valid time come last, by load day.
     A piece is bounded, so a session of any length is a run of ordinary rows.
+
+    Sessions of up to `busy_actions` rows are shuffled once, and each is put together where it arrives.
+    There are at most (all rows / busy_actions) longer ones, few enough to broadcast their ids.
     """
-    columns = [c for c in actions.columns if c != "session_id"]
-    distinct = keyed_rows(actions).groupBy("session_id", *columns).agg(F.count(F.lit(1)).alias("copies"))
-    time = strict_time("action_time")
+    columns, time = [c for c in actions.columns if c != "session_id"], strict_time("action_time")
+    rows, parts = keyed_rows(actions), int(actions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busy = F.broadcast(rows.groupBy("session_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy_actions).select("session_id"))
+
+    def pieces(steps: DataFrame) -> DataFrame:
+        grouped = steps.groupBy("session_id", (F.floor((F.col("step") - 1) / piece_actions) + 1).alias("piece")).agg(
+            F.min("step").alias("first_step"), F.sort_array(F.collect_list(F.struct("step", *columns, "copies"))).alias("actions"))
+        return grouped.withColumn("actions", F.transform("actions", lambda a: a.dropFields("step")))
+
+    in_order = Window.partitionBy("session_id").orderBy(F.asc_nulls_last("time"), "the_date", *columns)
+    ordinary = (rows.join(busy, "session_id", "left_anti").repartition(parts, "session_id")
+                .groupBy("session_id", *columns).agg(F.count(F.lit(1)).alias("copies"))
+                .withColumn("time", time).withColumn("step", F.row_number().over(in_order).cast("bigint")))
+    return pieces(ordinary).union(pieces(_busy_steps(rows.join(busy, "session_id", "left_semi"), columns)))
+
+
+def _busy_steps(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct actions of very long sessions with their step, numbered within minutes, then over minutes."""
+    distinct, time = rows.groupBy("session_id", *columns).agg(F.count(F.lit(1)).alias("copies")), strict_time("action_time")
     # '~' sorts after digits: stretches without a time follow all others.
     stretch = F.coalesce(time_text(time, MINUTE_KEY_LAYOUT), F.concat(F.lit("~"), F.col("the_date").cast("string")), F.lit("~"))
     rows = distinct.withColumns({"time": time, "stretch": stretch})
@@ -32,11 +51,8 @@ def session_timelines(actions: DataFrame, piece_actions: int = 1000) -> DataFram
     before = Window.partitionBy("session_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("session_id", "stretch").agg(F.count(F.lit(1)).alias("n")).select(
         "session_id", "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    numbered = rows.withColumn("place", F.row_number().over(within)).join(offsets, ["session_id", "stretch"]).withColumn(
+    return rows.withColumn("place", F.row_number().over(within)).join(offsets, ["session_id", "stretch"]).withColumn(
         "step", F.col("offset") + F.col("place"))
-    pieces = numbered.groupBy("session_id", (F.floor((F.col("step") - 1) / piece_actions) + 1).alias("piece")).agg(
-        F.min("step").alias("first_step"), F.sort_array(F.collect_list(F.struct("step", *columns, "copies"))).alias("actions"))
-    return pieces.withColumn("actions", F.transform("actions", lambda a: a.dropFields("step")))
 
 
 def profiles_at_start(sessions: DataFrame, exports: DataFrame) -> DataFrame:

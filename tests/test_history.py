@@ -47,6 +47,12 @@ def test_timelines_hold_every_action_in_order(spark, data_root, folder):
     assert compare(steps, data_dir, history.TIMELINE_STEPS_SQL) is None
 
 
+def test_long_and_ordinary_sessions_are_numbered_alike(spark, data_root):
+    actions = spark.read.parquet(f"{data_root}/odd/visit_actions.parquet")
+    ordinary, long = (timelines.session_timelines(actions, 20, busy_actions=n) for n in (10**6, 3))
+    assert ordinary.count() == long.count() and ordinary.exceptAll(long).isEmpty()
+
+
 def test_equal_rows_are_dealt_out_before_they_are_counted(spark):
     rows = frame(spark, [action(dt.date(2026, 4, 1), "s")] * 3)
     for grouped in (act.repeated_rows(rows), act.clean_actions(rows)):
