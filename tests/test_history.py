@@ -125,6 +125,17 @@ def test_session_table_equals_a_full_rebuild(spark, scratch, monkeypatch, seed):
     assert sorted(table.summaries().collect(), key=str) == sorted(expected.collect(), key=str)
 
 
+def test_a_replaced_day_moves_whole_rows_of_touched_first_days_only(spark, scratch):
+    days = [dt.date(2026, 4, d) for d in range(1, 10)]
+    table = SessionTable(spark, scratch + "/sessions")
+    table.create(frame(spark, [action(d, f"s{d.day}") for d in days] + [action(d, "long") for d in days[4:6]]))
+    new = table._shares(frame(spark, [action(days[4], "s2"), action(days[4], "new")]))
+    # The day itself, the day that "long" now starts on, and that of the session that goes on.
+    assert table._first_days(new, days[4]) == [days[1], days[4], days[5]]
+    plan = table._staged(new, days[4])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2  # the new day's actions, then the rows filed under those days
+
+
 def test_profiles_as_of_the_start(spark):
     at = lambda text: dt.datetime.fromisoformat(f"2026-04-0{text}")
     exports = spark.createDataFrame(
